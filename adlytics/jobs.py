@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.plans import reports
+from adlytics.plans import approx, monitoring, quality, reports, star
 from adlytics.plans.warehouse import Warehouse
+from adlytics.session import scratch_path
 
 
 def warehouse(spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:
@@ -84,3 +85,44 @@ section_traffic = _report(reports.section_traffic)
 article_daily_traffic = _report(reports.article_daily_traffic)
 hourly_traffic = _report(reports.hourly_traffic)
 weekly_company_clicks = _report(reports.weekly_company_clicks)
+
+# Wide facts and bridges
+
+star_join_tagloads = _report(star.star_join_tagloads)
+star_join_mounts = _report(star.star_join_mounts)
+star_join_impressions = _report(star.star_join_impressions)
+star_join_clicks = _report(star.star_join_clicks)
+device_mix = _report(star.device_mix)
+bridge_tagloads_products = _report(star.bridge_tagloads_products)
+bridge_mounts_campaigns = _report(star.bridge_mounts_campaigns)
+
+# Monitoring
+
+replayed_events = _report(monitoring.replayed_events)
+late_arrivals = _report(monitoring.late_arrivals)
+unknown_id_share = _report(monitoring.unknown_id_share)
+publisher_domain_conflicts = _report(monitoring.publisher_domain_conflicts)
+device_agent_conflicts = _report(monitoring.device_agent_conflicts)
+
+# Estimates
+
+approx_reach = _report(approx.approx_reach)
+approx_reach_by_publisher = _report(approx.approx_reach_by_publisher)
+approx_article_views = _report(approx.approx_article_views)
+approx_price_quantiles = _report(approx.approx_price_quantiles)
+
+# Data quality; failing rows are kept as audit tables under the shared folder.
+
+
+def _checked(fn, label: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(spark, warehouse(spark, source_dir), scratch_path(spark, f"audit-{label}"))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+raw_event_checks = _checked(quality.raw_event_checks, "raw-event-checks")
+catalog_checks = _checked(quality.catalog_checks, "catalog-checks")
+orphan_references = _checked(quality.orphan_references, "orphan-references")
+quality_report = _checked(quality.quality_report, "quality-report")

@@ -31,11 +31,17 @@ def ensure_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "adlytics", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create or reuse a session configured for the warehouse jobs."""
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session configured for the warehouse jobs.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` when the launcher has not.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in {**REQUIRED_CONF, **RECOMMENDED_CONF}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
@@ -51,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     that every executor can reach them and lost executors can be replaced.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
