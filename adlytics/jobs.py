@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.plans import approx, monitoring, quality, reports, star
+from adlytics.plans import approx, build, incremental, monitoring, quality, reports, snapshot, star
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import scratch_path
+from adlytics.sources.readers import table_path
 
 
 def warehouse(spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:
@@ -126,3 +127,37 @@ raw_event_checks = _checked(quality.raw_event_checks, "raw-event-checks")
 catalog_checks = _checked(quality.catalog_checks, "catalog-checks")
 orphan_references = _checked(quality.orphan_references, "orphan-references")
 quality_report = _checked(quality.quality_report, "quality-report")
+
+
+# Builds, incremental loads and history; outputs go under the shared folder.
+
+
+def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, write and check the whole star schema; row counts per written table."""
+    return build.full_build(
+        spark, table_path(source_dir, "events"), table_path(source_dir, "products"),
+        table_path(source_dir, "campaigns"), table_path(source_dir, "companies"),
+        scratch_path(spark, "full-build"))
+
+
+def _incremental(fact: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        target = scratch_path(spark, f"incremental-{fact}")
+        incremental.run_daily(spark, table_path(source_dir, "events"), fact, target)
+        return incremental.read_fact(spark, target, fact)
+    job.__name__ = f"incremental_{fact.removeprefix('fact_')}"
+    job.__doc__ = f"``{fact}`` kept current by daily runs with a one-day look-back and a keyed merge."
+    return job
+
+
+incremental_impressions = _incremental("fact_impressions")
+incremental_clicks = _incremental("fact_clicks")
+incremental_mounts = _incremental("fact_mounts")
+incremental_tagloads = _incremental("fact_tagloads")
+
+
+def campaign_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change history of campaign names and companies from the daily extracts."""
+    log = scratch_path(spark, "campaign-history")
+    snapshot.run_snapshots(spark, table_path(source_dir, "campaign_dumps"), log)
+    return snapshot.read_history(spark, log)
