@@ -48,11 +48,11 @@ def int_impressions(stg: DataFrame) -> DataFrame:
     return keep_latest(shown, ["event_id", "product_id"], ["impression_timestamp", "device_id"])
 
 
-def int_mounts(stg: DataFrame) -> DataFrame:
+def int_mounts(stg: DataFrame, keep_raw_index: bool = False) -> DataFrame:
     """One row per (event, image, raw slot index), the latest copy.
 
     The index is parsed only after deduplication, so two unparseable raw values of
-    one image stay separate rows.
+    one image stay separate rows.  ``keep_raw_index`` also returns the raw text.
     """
     mounted = (events_named(stg, "mounts")
                .select("event_id", "publisher_id", "device_id", "page_view_id", "domain", "url",
@@ -70,6 +70,7 @@ def int_mounts(stg: DataFrame) -> DataFrame:
         "event_id", "publisher_id", "device_id", "page_view_id", "domain", "url",
         "mount_timestamp", "mount_date", "image_id",
         parse_integer("raw_index").alias("mount_index"),
+        *(["raw_index"] if keep_raw_index else []),
     )
 
 
