@@ -1,0 +1,54 @@
+"""Each job with reference SQL must return the rows DuckDB computes from that SQL."""
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+import pytest
+
+from adlytics import jobs
+from adlytics.plans import oracle
+
+RAW_TABLES = ["ad_events", "product_catalog", "campaign_versions", "company_names", "campaign_dumps"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def _duck(source_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{source_dir}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def source(request, data_root):
+    d = str(data_root / request.param)
+    return d, _duck(d)
+
+
+@pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
+def test_job_matches_reference_sql(spark, source, name):
+    source_dir, con = source
+    df = getattr(jobs, name)(spark, source_dir)
+    rel = con.sql(oracle.ORACLE_SQL[name])
+    assert df.columns == rel.columns
+    assert _rows(df.collect()) == _rows(rel.fetchall())
