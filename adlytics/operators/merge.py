@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlytics.operators.writes import delete_own_path, read_table
+from adlytics.operators.writes import balanced, delete_own_path, read_table
 from adlytics.session import scratch_path
 
 EPOCH_FLOOR = dt.date(1900, 1, 1)
@@ -77,8 +77,8 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
     assert_unique_keys(batch, key)
     target = read_table(spark, target_path, schema)
     if target is None:
-        batch.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy(partition_col).parquet(target_path)
+        balanced(batch, partition_col).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(target_path)
         return {"partitions": None, "created": True}
 
     if newer_col is not None:
@@ -96,7 +96,8 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
     kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, key, "left_anti")
     stage = scratch_path(spark, "merge-stage")
     try:
-        kept.unionByName(batch).write.mode("overwrite").partitionBy(partition_col).parquet(stage)
+        (balanced(kept.unionByName(batch), partition_col)
+         .write.mode("overwrite").partitionBy(partition_col).parquet(stage))
         staged = spark.read.schema(schema).parquet(stage).select(*cols)
         present = {r[0] for r in staged.select(partition_col).distinct().collect()}
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -7,12 +7,25 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
+def balanced(df: DataFrame, partition_by: str) -> DataFrame:
+    """Group rows of one table partition into few files without skewing a task.
+
+    The rebalance hint shuffles on the partition column and lets adaptive
+    execution merge small partitions and split a day holding a large share of
+    the rows, so a partitioned write neither scatters each day over every task's
+    files nor sends a hot day to a single task.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (a full refresh).
 
     A partitioned table is rewritten as a whole: partitions that the new content
     lacks are removed too.
     """
+    if partition_by:
+        df = balanced(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
