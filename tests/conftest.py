@@ -1,15 +1,10 @@
 import os
-import sys
 import tempfile
 from pathlib import Path
 
 import pytest
 
-ROOT = Path(__file__).resolve().parents[1]
-if str(ROOT) not in sys.path:
-    sys.path.insert(0, str(ROOT))
-
-from adlytics.session import build_session  # noqa: E402
+from adlytics.session import build_session
 
 
 @pytest.fixture(scope="session")

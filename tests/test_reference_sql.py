@@ -45,10 +45,10 @@ def source(request, data_root):
     return d, _duck(d)
 
 
-@pytest.mark.parametrize("name", sorted(oracle.ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(oracle.all_sql()))
 def test_job_matches_reference_sql(spark, source, name):
     source_dir, con = source
     df = getattr(jobs, name)(spark, source_dir)
-    rel = con.sql(oracle.ORACLE_SQL[name])
+    rel = con.sql(oracle.all_sql()[name])
     assert df.columns == rel.columns
     assert _rows(df.collect()) == _rows(rel.fetchall())
