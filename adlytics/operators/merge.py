@@ -28,9 +28,6 @@ from pyspark.sql import types as T
 from adlytics.operators.writes import balanced, delete_own_path, read_table
 from adlytics.session import scratch_path
 
-EPOCH_FLOOR = dt.date(1900, 1, 1)
-
-
 class MergeKeyConflict(ValueError):
     """A batch holds the same merge key more than once."""
 
