@@ -117,7 +117,9 @@ approx_price_quantiles = _report(approx.approx_price_quantiles)
 
 def _checked(fn, label: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(spark, warehouse(spark, source_dir), scratch_path(spark, f"audit-{label}"))
+        root = scratch_path(spark, f"audit-{label}")
+        wh = warehouse(spark, source_dir).stage_events(f"{root}/_staged/stg_events")
+        return fn(spark, wh, root)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job

@@ -43,6 +43,19 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def stage_events(self, path: str) -> Warehouse:
+        """Write the staged events once to ``path`` and build every later table from it.
+
+        Jobs that derive many tables (the full build, the quality suite) would
+        otherwise re-read and re-flatten the nested raw feed once per table; the
+        written table also cuts the lineage back to the raw files.
+        """
+        from adlytics.operators.writes import write_table
+        write_table(self.stg_events, path, "event_date")
+        self.__dict__["stg_events"] = (self.spark.read.parquet(path)
+                                       .select(*staging.STG_EVENT_COLUMNS))
+        return self
+
     # staging
     @cached_property
     def stg_events(self) -> DataFrame:
