@@ -10,7 +10,7 @@ from adlytics.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # Tests run in local mode; the shared folder is a fresh temporary folder.
-    session = build_session(app_name="adlytics-tests", master="local[4]", shuffle_partitions=8,
+    session = build_session(app_name="adlytics-tests", master="local[*]", shuffle_partitions=8,
                             checkpoint_dir=tempfile.mkdtemp(prefix="adlytics-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
