@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlytics.operators.writes import balanced, delete_own_path, read_table
+from adlytics.operators.writes import balanced, delete_own_path, partition_values, read_table
 from adlytics.session import scratch_path
 
 class MergeKeyConflict(ValueError):
@@ -53,56 +54,71 @@ def assert_unique_keys(batch: DataFrame, key: str) -> None:
         raise MergeKeyConflict(f"batch repeats merge key {key!r}")
 
 
+def _partition_text(value) -> str:
+    return value.isoformat() if hasattr(value, "isoformat") else str(value)
+
+
 def _partition_dir(root: str, column: str, value) -> str:
-    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-    return f"{root}/{column}={text}"
+    return f"{root}/{column}={_partition_text(value)}"
 
 
 def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
                  partition_col: str, schema: T.StructType | None = None,
-                 newer_col: str | None = None) -> dict:
+                 newer_col: str | None = None, keys_unique: bool = False,
+                 persist_batch: bool = False) -> dict:
     """Merge ``batch`` into the partitioned table at ``target_path`` on ``key``.
 
     ``schema`` fixes the table's columns; batch columns beyond it are ignored.
     With ``newer_col``, a batch row replaces a stored row only when its value of
     that column is greater (an older or equal copy leaves the stored row).
-    Returns counts of touched partitions and merged rows.
+    ``keys_unique`` skips the repeated-key check for batches whose key is unique
+    by construction (one row per key after keep-latest).  ``persist_batch`` keeps
+    the batch cached (memory, spilling to disk) for the merge, so its lineage is
+    computed once instead of once per step; it pays off when the batch's lineage is
+    costly relative to the cache overhead.  Returns the number of touched partitions.
     """
     schema = schema or batch.schema
     cols = [f.name for f in schema.fields]
-    batch = batch.select(*cols)
-    assert_unique_keys(batch, key)
     target = read_table(spark, target_path, schema)
     if target is None:
-        balanced(batch, partition_col).write.mode("overwrite") \
+        if not keys_unique:
+            assert_unique_keys(batch.select(*cols), key)
+        balanced(batch.select(*cols), partition_col).write.mode("overwrite") \
             .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(target_path)
         return {"partitions": None, "created": True}
 
+    batch = batch.select(*cols)
     if newer_col is not None:
         stored = target.select(key, F.col(newer_col).alias("__stored"))
         batch = (batch.join(stored, key, "left")
                  .where(F.col("__stored").isNull() | (F.col(newer_col) > F.col("__stored")))
                  .drop("__stored"))
-
-    batch_keys = batch.select(key)
-    old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
-    touched = [r[0] for r in old_parts.union(batch.select(partition_col)).distinct().collect()]
-    if not touched:
-        return {"partitions": 0, "created": False}
-
-    kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, key, "left_anti")
+    if persist_batch:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     stage = scratch_path(spark, "merge-stage")
     try:
+        if not keys_unique:
+            assert_unique_keys(batch, key)
+
+        batch_keys = batch.select(key)
+        old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
+        touched = [r[0] for r in old_parts.union(batch.select(partition_col)).distinct().collect()]
+        if not touched:
+            return {"partitions": 0, "created": False}
+
+        kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, key, "left_anti")
         (balanced(kept.unionByName(batch), partition_col)
          .write.mode("overwrite").partitionBy(partition_col).parquet(stage))
         staged = spark.read.schema(schema).parquet(stage).select(*cols)
-        present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+        present = partition_values(spark, stage, partition_col)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(target_path))
         empty_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-        for value in set(touched) - present:
+        for value in [v for v in touched if _partition_text(v) not in present]:
             (spark.createDataFrame([], empty_schema).write.mode("overwrite")
              .parquet(_partition_dir(target_path, partition_col, value)))
     finally:
         delete_own_path(spark, stage)
+        if persist_batch:
+            batch.unpersist()
     return {"partitions": len(touched), "created": False}

@@ -78,7 +78,7 @@ def stream_latest_events(spark: SparkSession, landing_dir: str, table_path: str,
         stg = staging.stg_events(batch)
         latest = keep_latest(stg, ["event_id"], ["event_created_at"])
         merge_upsert(batch.sparkSession, table_path, latest, "event_id", "event_date",
-                     newer_col="event_created_at")
+                     newer_col="event_created_at", keys_unique=True)
 
     run_until_caught_up(event_stream(spark, landing_dir), handle, checkpoint_path)
 
@@ -94,14 +94,14 @@ def _merge_impressions(spark: SparkSession, stg: DataFrame, root: str) -> None:
     imp = _versioned(facts.fact_impressions(intermediate.int_impressions(stg)),
                      "impression_timestamp", "device_id")
     merge_upsert(spark, f"{root}/impressions", imp, "impression_key", "impression_date",
-                 newer_col="__version")
+                 newer_col="__version", keys_unique=True)
 
 
 def _merge_clicks(spark: SparkSession, stg: DataFrame, root: str) -> None:
     clk = _versioned(facts.fact_clicks(intermediate.int_product_clicks(stg)),
                      "click_timestamp", "page_view_id")
     merge_upsert(spark, f"{root}/clicks", clk, "product_click_key", "click_date",
-                 newer_col="__version")
+                 newer_col="__version", keys_unique=True)
 
 
 def _merge_mount_rate_state(spark: SparkSession, stg: DataFrame, root: str) -> None:
@@ -111,9 +111,10 @@ def _merge_mount_rate_state(spark: SparkSession, stg: DataFrame, root: str) -> N
     mounts = mounts.select(identity_key("event_id", "image_id", "raw_index").alias("slot_key"),
                            "mount_date", "mount_timestamp",
                            article_key().alias("article_key"))
-    merge_upsert(spark, f"{root}/mounts", mounts, "slot_key", "mount_date", newer_col="mount_timestamp")
+    merge_upsert(spark, f"{root}/mounts", mounts, "slot_key", "mount_date",
+                 newer_col="mount_timestamp", keys_unique=True)
     merge_upsert(spark, f"{root}/tagloads", facts.fact_tagloads(stg), "event_id", "event_date",
-                 newer_col="event_created_at")
+                 newer_col="event_created_at", keys_unique=True)
     _append_new(spark, f"{root}/article_domains",
                 stg.where(F.col("url").isNotNull()).select("url", "domain"))
     _append_new(spark, f"{root}/publisher_domains", stg.select("publisher_id", "domain"))
