@@ -155,3 +155,52 @@ def test_conflicting_extract_fails(spark):
     with pytest.raises(ExtractConflict):
         extract = snapshot.extract_rows(spark.read.parquet(dumps))
         scd.apply_run(spark, log, extract, "campaign_id", snapshot.CHECKED, snapshot.CARRIED, t1)
+
+
+def _history_by_hand(rows):
+    """SCD2 over extracts in time order, with a dict of open versions."""
+    by_run: dict = {}
+    for r in rows:
+        if r.id is not None:
+            by_run.setdefault(r.dumped_at, set()).add(
+                (str(r.id), r.name, r.company_name, r.brand_id))
+    open_versions: dict = {}
+    history = []
+    for as_of in sorted(by_run):
+        extract = by_run[as_of]
+        ids = [e[0] for e in extract]
+        if len(ids) != len(set(ids)):
+            continue
+        for cid, name, company, brand in sorted(extract, key=repr):
+            current = open_versions.get(cid)
+            if current is not None and (current["campaign_name"], current["company_name"]) == (name, company):
+                continue
+            if current is not None:
+                current["valid_to"] = as_of
+            new = {"campaign_id": cid, "campaign_name": name, "company_name": company,
+                   "brand_id": brand, "valid_from": as_of, "valid_to": None}
+            history.append(new)
+            open_versions[cid] = new
+    return {tuple(h.values()) for h in history}
+
+
+def test_campaign_history_matches_hand_replay(spark, sf0001):
+    dumps = table_path(sf0001, "campaign_dumps")
+    log = scratch_path(spark, "test-history")
+    snapshot.run_snapshots(spark, dumps, log)
+    got = {(r.campaign_id, r.campaign_name, r.company_name, r.brand_id, r.valid_from, r.valid_to)
+           for r in snapshot.read_history(spark, log).collect()}
+    expected = _history_by_hand(spark.read.parquet(dumps).collect())
+    assert got == expected
+    hist = snapshot.read_history(spark, log)
+    assert hist.where("valid_to is null").groupBy("campaign_id").count().where("count > 1").count() == 0
+
+
+def test_full_build_writes_the_star_tables(spark, sf0001):
+    from adlytics import jobs
+    from adlytics.plans.warehouse import STAR_TABLES
+    counts = {r.table_name: r.row_count for r in jobs.full_build(spark, sf0001).collect()}
+    assert set(counts) == set(STAR_TABLES)
+    wh = Warehouse.from_dir(spark, sf0001)
+    for name in STAR_TABLES:
+        assert counts[name] == wh.table(name).count(), name
