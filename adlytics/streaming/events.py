@@ -67,6 +67,42 @@ def _versioned(df: DataFrame, *order: str) -> DataFrame:
     return df.withColumn("__version", F.struct(*[F.col(c) for c in order]))
 
 
+def _empty_stg(spark: SparkSession) -> DataFrame:
+    return staging.stg_events(spark.createDataFrame([], schemas.EVENTS))
+
+
+def read_state(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """A state table, typed like ``like``; empty until a micro-batch has written rows."""
+    table = read_table(spark, path, like.schema)
+    return table if table is not None else spark.createDataFrame([], like.schema)
+
+
+def _impressions(stg: DataFrame) -> DataFrame:
+    return _versioned(facts.fact_impressions(intermediate.int_impressions(stg)),
+                      "impression_timestamp", "device_id")
+
+
+def _clicks(stg: DataFrame) -> DataFrame:
+    return _versioned(facts.fact_clicks(intermediate.int_product_clicks(stg)),
+                      "click_timestamp", "page_view_id")
+
+
+def _slots(stg: DataFrame) -> DataFrame:
+    # Mounts are keyed by the raw slot text, as deduplication is; two unparseable
+    # indexes of one image stay two rows even though they share a mount key.
+    mounts = intermediate.int_mounts(stg, keep_raw_index=True)
+    return mounts.select(identity_key("event_id", "image_id", "raw_index").alias("slot_key"),
+                         "mount_date", "mount_timestamp", article_key().alias("article_key"))
+
+
+def _article_domains(stg: DataFrame) -> DataFrame:
+    return stg.where(F.col("url").isNotNull()).select("url", "domain")
+
+
+def _publisher_domains(stg: DataFrame) -> DataFrame:
+    return stg.select("publisher_id", "domain")
+
+
 # Latest staged event per id -------------------------------------------------
 
 
@@ -91,33 +127,22 @@ def read_latest_events(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _merge_impressions(spark: SparkSession, stg: DataFrame, root: str) -> None:
-    imp = _versioned(facts.fact_impressions(intermediate.int_impressions(stg)),
-                     "impression_timestamp", "device_id")
-    merge_upsert(spark, f"{root}/impressions", imp, "impression_key", "impression_date",
+    merge_upsert(spark, f"{root}/impressions", _impressions(stg), "impression_key", "impression_date",
                  newer_col="__version", keys_unique=True)
 
 
 def _merge_clicks(spark: SparkSession, stg: DataFrame, root: str) -> None:
-    clk = _versioned(facts.fact_clicks(intermediate.int_product_clicks(stg)),
-                     "click_timestamp", "page_view_id")
-    merge_upsert(spark, f"{root}/clicks", clk, "product_click_key", "click_date",
+    merge_upsert(spark, f"{root}/clicks", _clicks(stg), "product_click_key", "click_date",
                  newer_col="__version", keys_unique=True)
 
 
 def _merge_mount_rate_state(spark: SparkSession, stg: DataFrame, root: str) -> None:
-    # Mounts are keyed by the raw slot text, as deduplication is; two unparseable
-    # indexes of one image stay two rows even though they share a mount key.
-    mounts = intermediate.int_mounts(stg, keep_raw_index=True)
-    mounts = mounts.select(identity_key("event_id", "image_id", "raw_index").alias("slot_key"),
-                           "mount_date", "mount_timestamp",
-                           article_key().alias("article_key"))
-    merge_upsert(spark, f"{root}/mounts", mounts, "slot_key", "mount_date",
+    merge_upsert(spark, f"{root}/mounts", _slots(stg), "slot_key", "mount_date",
                  newer_col="mount_timestamp", keys_unique=True)
     merge_upsert(spark, f"{root}/tagloads", facts.fact_tagloads(stg), "event_id", "event_date",
                  newer_col="event_created_at", keys_unique=True)
-    _append_new(spark, f"{root}/article_domains",
-                stg.where(F.col("url").isNotNull()).select("url", "domain"))
-    _append_new(spark, f"{root}/publisher_domains", stg.select("publisher_id", "domain"))
+    _append_new(spark, f"{root}/article_domains", _article_domains(stg))
+    _append_new(spark, f"{root}/publisher_domains", _publisher_domains(stg))
 
 
 def stream_reach(spark: SparkSession, landing_dir: str, state_root: str, checkpoint_path: str) -> None:
@@ -126,7 +151,7 @@ def stream_reach(spark: SparkSession, landing_dir: str, state_root: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         _merge_impressions(s, staging.stg_events(batch), state_root)
-        state = s.read.parquet(f"{state_root}/impressions")
+        state = read_state(s, f"{state_root}/impressions", _impressions(_empty_stg(s)))
         write_table(reports.reach(SimpleNamespace(fact_impressions=state)), f"{state_root}/reach")
 
     run_until_caught_up(event_stream(spark, landing_dir), handle, checkpoint_path)
@@ -145,7 +170,7 @@ def stream_brand_clicks(spark: SparkSession, landing_dir: str, state_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         _merge_clicks(s, staging.stg_events(batch), state_root)
-        state = s.read.parquet(f"{state_root}/clicks")
+        state = read_state(s, f"{state_root}/clicks", _clicks(_empty_stg(s)))
         write_table(brand_clicks(state), f"{state_root}/brand_clicks")
 
     run_until_caught_up(event_stream(spark, landing_dir), handle, checkpoint_path)
@@ -153,20 +178,22 @@ def stream_brand_clicks(spark: SparkSession, landing_dir: str, state_root: str,
 
 def mount_rate_from_state(spark: SparkSession, state_root: str, companies: DataFrame) -> DataFrame:
     """Mount rate per domain from the stream's state tables."""
-    pubs = spark.read.parquet(f"{state_root}/publisher_domains")
+    empty = _empty_stg(spark)
+    pubs = read_state(spark, f"{state_root}/publisher_domains", _publisher_domains(empty))
     lookup = bounded_broadcast(companies.select(F.lower("company_domain").alias("lookup_domain"),
                                                 "standard_company_name"))
     publishers = (pubs.join(lookup, F.lower(F.col("domain")) == F.col("lookup_domain"), "left")
                   .select("publisher_id", F.col("domain").alias("publisher_domain"),
                           F.coalesce("standard_company_name", F.lit("")).alias("publisher_name"))
                   .distinct())
-    pairs = spark.read.parquet(f"{state_root}/article_domains")
+    pairs = read_state(spark, f"{state_root}/article_domains", _article_domains(empty))
     p = publishers.select(F.lower("publisher_domain").alias("pub_domain"), "publisher_id")
     articles = (pairs.join(p, F.lower(F.col("domain")) == F.col("pub_domain"), "left")
                 .select(article_key("url", "publisher_id").alias("article_key"), "domain"))
-    view = SimpleNamespace(fact_mounts=spark.read.parquet(f"{state_root}/mounts"),
-                           fact_tagloads=spark.read.parquet(f"{state_root}/tagloads"),
-                           dim_articles=articles)
+    view = SimpleNamespace(
+        fact_mounts=read_state(spark, f"{state_root}/mounts", _slots(empty)),
+        fact_tagloads=read_state(spark, f"{state_root}/tagloads", facts.fact_tagloads(empty)),
+        dim_articles=articles)
     return reports.mount_rate(view)
 
 
