@@ -358,10 +358,19 @@ def impression_frequency(wh: Warehouse) -> DataFrame:
 
 
 def click_attribution(wh: Warehouse) -> DataFrame:
-    """Daily share of clicks whose product was shown in the same page view."""
-    shown = (wh.fact_impressions.where(F.col("page_view_id") != "Unknown")
-             .select("page_view_id", "product_id").distinct().withColumn("seen", F.lit(1)))
+    """Daily share of clicks whose product was shown in the same page view.
+
+    Impressions are first reduced to the (page view, product) pairs that some click
+    has, with a semi join against the clicks' distinct pairs; clicks are far fewer
+    than impressions, so that side is small and the impressions are filtered
+    before any shuffle of their own.
+    """
     clicks = wh.fact_clicks.select("click_date", "page_view_id", "product_id")
+    clicked = clicks.select("page_view_id", "product_id").distinct()
+    shown = (wh.fact_impressions.where(F.col("page_view_id") != "Unknown")
+             .select("page_view_id", "product_id")
+             .join(clicked, ["page_view_id", "product_id"], "left_semi")
+             .distinct().withColumn("seen", F.lit(1)))
     joined = clicks.join(shown, ["page_view_id", "product_id"], "left")
     g = joined.groupBy("click_date").agg(F.count("*").alias("clicks"),
                                          F.count("seen").alias("attributed"))
