@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.names import col_of
 
+# The phone marker as a whole word.
+MOBILE_WORD = r"(?i)\bMobi\b"
+
 # Device type rules, in order: (pattern, class).
 DEVICE_RULES = [
     (r"(?i)\b(iPad|Tablet)\b", "Tablet"),
-    (r"(?i)\bMobi\b", "Mobile"),
+    (MOBILE_WORD, "Mobile"),
     (r"(?i)\bDalvik/", "Mobile"),
 ]
 DEVICE_DEFAULT = "Desktop"
 
+# With phone matching, "Mobi" also counts as the start of a word such as "Mobile".
+MOBILE_WORD_START = r"(?i)\bMobi"
+
 # Operating system rules, in order: a token anywhere after an opening parenthesis.
 OS_RULES = [
     (r"(?i)\(.*Android", "Android"),
@@ -54,9 +60,17 @@ def _chain(rules: list[tuple[Column, str]], default: str) -> Column:
     return expr.otherwise(F.lit(default))
 
 
-def device_type(agent: Column | str) -> Column:
+def device_type(agent: Column | str, match_mobile: bool = False) -> Column:
+    """Tablet, Mobile or Desktop.
+
+    The default rule needs the whole word ``Mobi``, so ordinary phone browsers that
+    send ``Mobile`` are classed as desktops; ``match_mobile`` accepts ``Mobi`` at
+    the start of any word.
+    """
     ua = col_of(agent)
-    return _chain([(ua.rlike(p), label) for p, label in DEVICE_RULES], DEVICE_DEFAULT)
+    rules = [(MOBILE_WORD_START if match_mobile and p == MOBILE_WORD else p, label)
+             for p, label in DEVICE_RULES]
+    return _chain([(ua.rlike(p), label) for p, label in rules], DEVICE_DEFAULT)
 
 
 def os_type(agent: Column | str) -> Column:

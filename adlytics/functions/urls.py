@@ -23,13 +23,28 @@ PATH_PATTERN = r"(?s)^[^/]+(/.*)$"
 HEX_ID_PATTERN = r"^[0-9a-f\-]{20,}$"
 NUMERIC_ID_PATTERN = r"^[0-9]{6,}$"
 
+# Scheme prefix, and query string or fragment, removed when URLs are normalised.
+SCHEME_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://"
+QUERY_OR_FRAGMENT_PATTERN = r"[?#].*$"
+
 DEFAULT_SECTION = "home"
 DEFAULT_SUB_SECTION = "general"
 
 
-def path_segments(url: Column | str) -> Column:
-    """Non-empty path segments of the lower-cased URL (empty array without a path)."""
-    path = F.regexp_extract(F.lower(col_of(url)), PATH_PATTERN, 1)
+def normalised(url: Column | str) -> Column:
+    """The URL without scheme, query string or fragment."""
+    no_scheme = F.regexp_replace(col_of(url), SCHEME_PATTERN, "")
+    return F.regexp_replace(no_scheme, QUERY_OR_FRAGMENT_PATTERN, "")
+
+
+def path_segments(url: Column | str, normalize: bool = False) -> Column:
+    """Non-empty path segments of the lower-cased URL (empty array without a path).
+
+    By default the URL is read as sent, so a scheme makes the host the first
+    segment and query strings stay in the last one; ``normalize`` strips both first.
+    """
+    u = normalised(url) if normalize else col_of(url)
+    path = F.regexp_extract(F.lower(u), PATH_PATTERN, 1)
     return F.filter(F.split(path, "/"), lambda s: s != F.lit(""))
 
 
@@ -53,9 +68,9 @@ def readable(c: Column) -> Column:
     return title_case(F.replace(c, F.lit("-"), F.lit(" ")))
 
 
-def article_fields(url: Column | str) -> dict[str, Column]:
+def article_fields(url: Column | str, normalize: bool = False) -> dict[str, Column]:
     """Section, sub-section and title columns derived from a URL column."""
-    segs = path_segments(url)
+    segs = path_segments(url, normalize)
     return {
         "section": readable(F.coalesce(F.get(segs, 0), F.lit(DEFAULT_SECTION))),
         "sub_section": readable(F.coalesce(F.get(segs, 1), F.lit(DEFAULT_SUB_SECTION))),

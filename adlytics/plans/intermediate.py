@@ -91,23 +91,27 @@ def int_product_clicks(stg: DataFrame) -> DataFrame:
                        ["event_created_at", "page_view_id"])
 
 
-def int_articles(stg: DataFrame) -> DataFrame:
-    """One row per (url, domain) with section, sub-section, title and first/last sighting."""
+def int_articles(stg: DataFrame, normalize_urls: bool = False) -> DataFrame:
+    """One row per (url, domain) with section, sub-section, title and first/last sighting.
+
+    ``normalize_urls`` reads sections after removing scheme, query and fragment.
+    """
     seen = (stg.where(F.col("url").isNotNull())
             .groupBy("url", "domain")
             .agg(F.min("event_created_at").alias("first_seen"),
                  F.max("event_created_at").alias("last_seen")))
-    fields = article_fields("url")
+    fields = article_fields("url", normalize_urls)
     return seen.select("url", "domain", fields["section"].alias("section"),
                        fields["sub_section"].alias("sub_section"),
                        fields["article_title"].alias("article_title"),
                        "first_seen", "last_seen")
 
 
-def int_devices(stg: DataFrame) -> DataFrame:
+def int_devices(stg: DataFrame, match_mobile: bool = False) -> DataFrame:
     """One row per (device, raw agent) with device, OS and browser classes.
 
-    A null agent is its own group but shows as ``''``.
+    A null agent is its own group but shows as ``''``.  ``match_mobile`` classes
+    agents sending ``Mobile`` as phones.
     """
     seen = (stg.where(F.col("device_id").isNotNull())
             .groupBy("device_id", "user_agent")
@@ -115,7 +119,7 @@ def int_devices(stg: DataFrame) -> DataFrame:
                  F.max("event_created_at").alias("last_seen")))
     ua = F.coalesce(F.col("user_agent"), F.lit(""))
     return seen.select("device_id", ua.alias("user_agent"),
-                       device_type(ua).alias("device_type"), os_type(ua).alias("os_type"),
+                       device_type(ua, match_mobile).alias("device_type"), os_type(ua).alias("os_type"),
                        browser_name(ua).alias("browser_name"), "first_seen", "last_seen")
 
 

@@ -29,8 +29,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, raw: RawTables,
                  calendar_start: dt.date = dimensions.CALENDAR_START,
                  calendar_end: dt.date = dimensions.CALENDAR_END,
-                 include_mounts: bool = True):
+                 include_mounts: bool = True, normalize_urls: bool = False,
+                 match_mobile: bool = False):
         self.spark = spark
+        self.normalize_urls = normalize_urls
+        self.match_mobile = match_mobile
         self.raw = raw
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
@@ -84,11 +87,11 @@ class Warehouse:
 
     @cached_property
     def int_articles(self) -> DataFrame:
-        return intermediate.int_articles(self.stg_events)
+        return intermediate.int_articles(self.stg_events, self.normalize_urls)
 
     @cached_property
     def int_devices(self) -> DataFrame:
-        return intermediate.int_devices(self.stg_events)
+        return intermediate.int_devices(self.stg_events, self.match_mobile)
 
     @cached_property
     def int_publishers(self) -> DataFrame:

@@ -97,3 +97,19 @@ def test_visibility(spark):
     df = spark.createDataFrame([(i,) for i in [-1, 0, 1, 2, 3, 4, 10, 11, None]], "i bigint")
     got = [r.v for r in df.select(visibility_category("i").alias("v")).collect()]
     assert got == ["Better"] * 3 + ["High Visibility"] * 2 + ["Medium Visibility"] * 2 + ["Low"] * 2
+
+
+def test_url_normalisation_option(spark):
+    df = spark.createDataFrame([("https://x.example/news/story?ref=a#top",)], "url string")
+    f = article_fields("url", normalize=True)
+    r = df.select(f["section"].alias("s"), f["sub_section"].alias("ss"), f["article_title"].alias("t")).first()
+    assert (r.s, r.ss, r.t) == ("News", "Story", "Story")
+
+
+def test_mobile_matching_option(spark):
+    ua = "Mozilla/5.0 (iPhone) AppleWebKit/605.1 Mobile/15E148 Safari/604.1"
+    df = spark.createDataFrame([(ua,), ("Opera/9.80 (Android; Opera Mobi/123)",), ("Dalvik/2.1.0",)], "ua string")
+    got = [r.d for r in df.select(device_type("ua", match_mobile=True).alias("d")).collect()]
+    assert got == ["Mobile", "Mobile", "Mobile"]
+    default = [r.d for r in df.select(device_type("ua").alias("d")).collect()]
+    assert default == ["Desktop", "Mobile", "Mobile"]
