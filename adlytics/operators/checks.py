@@ -16,6 +16,7 @@ Each check describes the rows that violate it; no violation means a pass.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -144,47 +145,68 @@ def _audit_row_checks(df: DataFrame, checks: list[Check], path: str) -> None:
 
 
 def evaluate(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], checks: list[Check],
-             audit_root: str | None = None) -> DataFrame:
+             audit_root: str | None = None, parallel_jobs: int = 4) -> DataFrame:
     """Evaluate ``checks``; return table_name, check_name, severity, failures, status.
 
     With ``audit_root`` the failing rows of every check are written below it
     (row checks of a table share one folder, partitioned by check name) and the
     counts are read back from those audit tables, so each source is scanned once.
+    The audit writes are independent Spark jobs; up to ``parallel_jobs`` of them
+    are submitted at once so the cluster is not left idle between small jobs.
     """
-    parts: list[DataFrame] = []
+    parts: list[Callable[[], DataFrame]] = []
+    writes: list[Callable[[], None]] = []
     by_table: dict[str, list[Check]] = {}
     for c in checks:
         if c.is_row_check:
             by_table.setdefault(c.table, []).append(c)
+
+    def row_counts_from_audit(table, schema, path, row_checks):
+        written = spark.read.schema(schema).parquet(path)
+        counts = written.groupBy("check_name").agg(F.count("*").alias("failures"))
+        names = spark.createDataFrame([(c.name,) for c in row_checks], "check_name string")
+        counts = names.join(counts, "check_name", "left").select(
+            "check_name", F.coalesce("failures", F.lit(0)).alias("failures"))
+        return counts.select(F.lit(table).alias("table_name"), "check_name", "failures")
+
+    def set_counts(check, failing):
+        return failing.agg(F.count("*").alias("failures")).select(
+            F.lit(check.table).alias("table_name"), F.lit(check.name).alias("check_name"), "failures")
+
     for table, row_checks in by_table.items():
         df = tables[table]()
         if audit_root:
             path = f"{audit_root}/{table}__row_checks"
-            _audit_row_checks(df, row_checks, path)
+            writes.append(lambda df=df, row_checks=row_checks, path=path:
+                          _audit_row_checks(df, row_checks, path))
             schema = T.StructType(df.schema.fields + [T.StructField("check_name", T.StringType())])
-            written = spark.read.schema(schema).parquet(path)
-            counts = written.groupBy("check_name").agg(F.count("*").alias("failures"))
-            names = spark.createDataFrame([(c.name,) for c in row_checks], "check_name string")
-            counts = names.join(counts, "check_name", "left").select(
-                "check_name", F.coalesce("failures", F.lit(0)).alias("failures"))
+            parts.append(lambda t=table, s=schema, p=path, r=row_checks: row_counts_from_audit(t, s, p, r))
         else:
-            counts = _row_check_counts(df, row_checks)
-        parts.append(counts.select(F.lit(table).alias("table_name"), "check_name", "failures"))
+            counts = _row_check_counts(df, row_checks).select(
+                F.lit(table).alias("table_name"), "check_name", "failures")
+            parts.append(lambda counts=counts: counts)
     for c in checks:
         if c.is_row_check:
             continue
         failing = c.failing()
         if audit_root:
             path = f"{audit_root}/{c.name}"
-            failing.write.mode("overwrite").parquet(path)
-            failing = spark.read.parquet(path)
-        parts.append(failing.agg(F.count("*").alias("failures")).select(
-            F.lit(c.table).alias("table_name"), F.lit(c.name).alias("check_name"), "failures"))
+            writes.append(lambda failing=failing, path=path:
+                          failing.write.mode("overwrite").parquet(path))
+            parts.append(lambda c=c, schema=failing.schema, path=path:
+                         set_counts(c, spark.read.schema(schema).parquet(path)))
+        else:
+            parts.append(lambda c=c, failing=failing: set_counts(c, failing))
+    if writes:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            for future in [pool.submit(w) for w in writes]:
+                future.result()
+    frames = [build() for build in parts]
     severities = spark.createDataFrame([(c.name, c.severity, i) for i, c in enumerate(checks)],
                                        "check_name string, severity string, position int")
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    counts = frames[0]
+    for frame in frames[1:]:
+        counts = counts.unionByName(frame)
     result = severities.join(counts, "check_name").select(
         "table_name", "check_name", "severity", F.col("failures").cast("bigint").alias("failures"),
         _status(F.col("severity"), F.col("failures")).alias("status"), "position")
