@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a fresh local folder
+        # serves, set once for the session.
+        root = tempfile.mkdtemp(prefix="adlytics-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
