@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections import Counter
@@ -18,7 +19,7 @@ from adlytics.llm.common import map_rows, stored
 from adlytics.llm.configurations import Filling, fill_bins
 
 # Chunks whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 800_000
 ID_BYTES = 4
 
 
@@ -53,6 +54,8 @@ def _chunks(text: str) -> list[str]:
 
 @lru_cache(maxsize=2)
 def chunk_ids(spec_text: str) -> ChunkIds:
+    # Spark runs a task on every core already; threads in each would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkIds(spec_text)
 
 
