@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlytics.operators.writes import write_and_read
 from adlytics.plans import approx, build, incremental, monitoring, quality, reports, snapshot, star
+from adlytics.plans.facts import FACT_DATES
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import scratch_path
 from adlytics.sources.readers import table_path
@@ -29,6 +31,15 @@ def _table(name: str):
     return job
 
 
+def _stored(name: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        table = warehouse(spark, source_dir).table(name)
+        return write_and_read(table, scratch_path(spark, name), FACT_DATES.get(name))
+    job.__name__ = name
+    job.__doc__ = f"Build ``{name}`` anew, write it, facts by date, and return the stored table."
+    return job
+
+
 def _report(fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return fn(warehouse(spark, source_dir))
@@ -49,16 +60,16 @@ int_devices = _table("int_devices")
 int_publishers = _table("int_publishers")
 
 # Star schema
-dim_publishers = _table("dim_publishers")
-dim_articles = _table("dim_articles")
-dim_devices = _table("dim_devices")
-dim_products = _table("dim_products")
-dim_campaigns = _table("dim_campaigns")
+dim_publishers = _stored("dim_publishers")
+dim_articles = _stored("dim_articles")
+dim_devices = _stored("dim_devices")
+dim_products = _stored("dim_products")
+dim_campaigns = _stored("dim_campaigns")
 dim_dates = _table("dim_dates")
-fact_tagloads = _table("fact_tagloads")
-fact_mounts = _table("fact_mounts")
-fact_impressions = _table("fact_impressions")
-fact_clicks = _table("fact_clicks")
+fact_tagloads = _stored("fact_tagloads")
+fact_mounts = _stored("fact_mounts")
+fact_impressions = _stored("fact_impressions")
+fact_clicks = _stored("fact_clicks")
 
 # Reports
 top_articles = _report(reports.top_articles)
@@ -96,6 +107,8 @@ star_join_clicks = _report(star.star_join_clicks)
 device_mix = _report(star.device_mix)
 bridge_tagloads_products = _report(star.bridge_tagloads_products)
 bridge_mounts_campaigns = _report(star.bridge_mounts_campaigns)
+bridge_mounts_products = _report(star.bridge_mounts_products)
+bridge_tagloads_campaigns = _report(star.bridge_tagloads_campaigns)
 
 # Monitoring
 
@@ -115,10 +128,12 @@ approx_price_quantiles = _report(approx.approx_price_quantiles)
 # Data quality; failing rows are kept as audit tables under the shared folder.
 
 
-def _checked(fn, label: str):
+def _checked(fn, label: str, reads_events: bool = True):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         root = scratch_path(spark, f"audit-{label}")
-        wh = warehouse(spark, source_dir).stage_events(f"{root}/_staged/stg_events")
+        wh = warehouse(spark, source_dir)
+        if reads_events:
+            wh.stage_events(f"{root}/_staged/stg_events")
         return fn(spark, wh, root)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -126,7 +141,7 @@ def _checked(fn, label: str):
 
 
 raw_event_checks = _checked(quality.raw_event_checks, "raw-event-checks")
-catalog_checks = _checked(quality.catalog_checks, "catalog-checks")
+catalog_checks = _checked(quality.catalog_checks, "catalog-checks", reads_events=False)
 orphan_references = _checked(quality.orphan_references, "orphan-references")
 quality_report = _checked(quality.quality_report, "quality-report")
 

@@ -6,35 +6,65 @@ batch writes to, plus the partitions holding older versions of its keys (a
 replay can move a key to a later day), are rewritten:
 
 1. the new content of those partitions (old rows minus replaced keys, plus the
-   batch) is written to a staging table under ``spark.checkpoint.dir``, which
-   also cuts the lineage back to the target;
-2. the staging table is written over the target with dynamic partition
-   overwrite, so untouched partitions are left as they are;
-3. a touched partition left with no rows is overwritten with an empty file.
-
-A failed run leaves the target as it was up to step 2; a repeated batch rewrites
-the same partitions with the same rows.  Partition replacement is not atomic
-across partitions.
+   batch) is written to a folder beside the target, ``<target>.merges/<run>``;
+2. the list of touched partitions is written there, which makes the run pending;
+3. the new content is written over the target with dynamic partition overwrite,
+   so untouched partitions are left as they are, and touched partitions without
+   rows are overwritten with an empty file;
+4. the run is marked as done, and its folder deleted.
+
+A run that stops before step 2 leaves the target as it was.  One that stops
+during step 3 leaves all its rows beside the target, and the next run repeats
+that step first.  The folder of a stopped run stays; once marked as done it can
+be deleted at any time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adlytics.operators.writes import balanced, delete_own_path, partition_values, read_table
-from adlytics.session import scratch_path
+from adlytics.operators.writes import (
+    balanced, delete_own_path, folder_names, mark, partition_values, path_exists, read_table)
 
 class MergeKeyConflict(ValueError):
     """A batch holds the same merge key more than once."""
 
 
+def finish_pending(spark: SparkSession, target_path: str) -> None:
+    """Complete merges into ``target_path`` that stopped while partitions were replaced."""
+    root = f"{target_path}.merges"
+    for run in folder_names(spark, root):
+        if path_exists(spark, f"{root}/{run}/touched/_SUCCESS") and not path_exists(
+                spark, f"{root}/{run}/done"):
+            _replace_partitions(spark, target_path, f"{root}/{run}")
+
+
+def _replace_partitions(spark: SparkSession, target_path: str, run: str) -> None:
+    plan = spark.read.schema("partition string, column string, fields string").parquet(
+        f"{run}/touched").collect()
+    column, schema = plan[0]["column"], T.StructType.fromJson(json.loads(plan[0]["fields"]))
+    (spark.read.schema(schema).parquet(f"{run}/rows").select(*schema.names)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(target_path))
+    present = partition_values(spark, f"{run}/rows", column)
+    empty = T.StructType([f for f in schema.fields if f.name != column])
+    for row in plan:
+        if row["partition"] not in present:
+            (spark.createDataFrame([], empty).write.mode("overwrite")
+             .parquet(_partition_dir(target_path, column, row["partition"])))
+    mark(spark, f"{run}/done")
+
+
 def latest_value(spark: SparkSession, path: str, column: str):
     """Greatest value of ``column`` in the table at ``path`` (None when empty or absent)."""
+    finish_pending(spark, path)
     t = read_table(spark, path)
     if t is None or column not in t.columns:
         return None
@@ -55,6 +85,8 @@ def assert_unique_keys(batch: DataFrame, key: str) -> None:
 
 
 def _partition_text(value) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
 
 
@@ -79,13 +111,11 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
     """
     schema = schema or batch.schema
     cols = [f.name for f in schema.fields]
+    finish_pending(spark, target_path)
     target = read_table(spark, target_path, schema)
-    if target is None:
-        if not keys_unique:
-            assert_unique_keys(batch.select(*cols), key)
-        balanced(batch.select(*cols), partition_col).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(target_path)
-        return {"partitions": None, "created": True}
+    created = target is None
+    if created:
+        target = spark.createDataFrame([], schema)
 
     batch = batch.select(*cols)
     if newer_col is not None:
@@ -95,7 +125,7 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
                  .drop("__stored"))
     if persist_batch:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    stage = scratch_path(spark, "merge-stage")
+    run = f"{target_path}.merges/{uuid.uuid4().hex}"
     try:
         if not keys_unique:
             assert_unique_keys(batch, key)
@@ -104,21 +134,17 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
         old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
         touched = [r[0] for r in old_parts.union(batch.select(partition_col)).distinct().collect()]
         if not touched:
-            return {"partitions": 0, "created": False}
+            return {"partitions": 0, "created": created}
 
         kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, key, "left_anti")
         (balanced(kept.unionByName(batch), partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(stage))
-        staged = spark.read.schema(schema).parquet(stage).select(*cols)
-        present = partition_values(spark, stage, partition_col)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(target_path))
-        empty_schema = T.StructType([f for f in schema.fields if f.name != partition_col])
-        for value in [v for v in touched if _partition_text(v) not in present]:
-            (spark.createDataFrame([], empty_schema).write.mode("overwrite")
-             .parquet(_partition_dir(target_path, partition_col, value)))
+         .write.partitionBy(partition_col).parquet(f"{run}/rows"))
+        spark.createDataFrame(
+            [(_partition_text(value), partition_col, schema.json()) for value in touched],
+            "partition string, column string, fields string").write.parquet(f"{run}/touched")
+        _replace_partitions(spark, target_path, run)
+        delete_own_path(spark, run)
     finally:
-        delete_own_path(spark, stage)
         if persist_batch:
             batch.unpersist()
-    return {"partitions": len(touched), "created": False}
+    return {"partitions": len(touched), "created": created}

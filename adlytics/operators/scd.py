@@ -1,9 +1,9 @@
 """Slowly changing history (type 2) kept as an append-only change log.
 
 Each run appends only what changed: the closing of versions whose checked
-columns differ and the opening of new versions.  The log is partitioned by run,
-so a run's append either commits whole or not at all, and a restarted job skips
-the runs already in the log.  The history itself is the latest record of each
+columns differ and the opening of new versions.  The log is partitioned by run.  A marker
+beside the log tells that a run was written whole: readers ignore runs without one,
+and a restarted job writes them again and skips all others.  The history itself is the latest record of each
 version in the log; reading it is one aggregation per version.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.columns import identity_key
 from adlytics.operators.dedupe import keep_latest
-from adlytics.operators.writes import read_table
+from adlytics.operators.writes import folder_names, mark, read_table
 
 RUN_COL = "run_id"
 
@@ -72,16 +72,24 @@ def changes(extract: DataFrame, current: DataFrame | None, key: str, checked: Se
     return opened(to_open).unionByName(closed.select(opened(to_open).columns))
 
 
+def applied_log(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The change log of all runs that were written whole."""
+    log, runs = read_table(spark, log_path), folder_names(spark, f"{log_path}.runs")
+    return log.where(F.col(RUN_COL).isin(runs)) if log is not None and runs else None
+
+
 def apply_run(spark: SparkSession, log_path: str, extract: DataFrame, key: str,
               checked: Sequence[str], carried: Sequence[str], as_of) -> bool:
     """Append one run's changes to the log; False when the run was already applied."""
-    log = read_table(spark, log_path)
     rid = run_id(as_of)
-    if log is not None and log.where(F.col(RUN_COL) >= rid).limit(1).count():
+    if any(run >= rid for run in folder_names(spark, f"{log_path}.runs")):
         return False
+    log = applied_log(spark, log_path)
     distinct = extract.select(key, *checked, *carried).where(F.col(key).isNotNull()).distinct()
     if distinct.groupBy(key).count().where(F.col("count") > 1).limit(1).count():
         raise ExtractConflict(f"extract at {as_of} holds differing rows for one {key}")
     delta = changes(distinct, history(log), key, checked, carried, as_of)
-    delta.withColumn(RUN_COL, F.lit(rid)).write.mode("append").partitionBy(RUN_COL).parquet(log_path)
+    (delta.withColumn(RUN_COL, F.lit(rid)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL).parquet(log_path))
+    mark(spark, f"{log_path}.runs/{rid}")
     return True

@@ -46,6 +46,28 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
         raise
 
 
+def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as a table and return the stored table, with the same columns.
+
+    The known schema is used to read it, so a table without rows works too.
+    """
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names directly under ``path``, sorted; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (staging areas only)."""
     jvm = spark.sparkContext._jvm

@@ -1,16 +1,18 @@
 """Estimated reach and price quantiles with bounded error.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``), whose
-sketches merge map-side, so the estimate never moves device ids through a
-shuffle.  The relative standard deviation is set to a quarter of the stated
-error bound, which keeps the bound at four standard deviations.  Quantiles use
+Distinct counts use HyperLogLog sketches, which merge map-side, so the estimate
+never moves device ids through a shuffle.  The sketches are close to exact for
+small groups; for large ones their size keeps the stated bound at four standard
+deviations or more.  Quantiles use
 ``percentile_approx`` (a mergeable quantile summary) with an accuracy whose rank
 error, 1 / accuracy, is far below the one-percent bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlytics.plans.warehouse import Warehouse
@@ -21,21 +23,23 @@ ARTICLE_VIEWS_ERROR = 0.05
 QUANTILE_ACCURACY = 10_000
 
 
-def _rsd(bound: float) -> float:
-    return bound / 4.0
+def _distinct(column: str, bound: float) -> Column:
+    """Estimated distinct values; 2^size registers err by about 0.83 / sqrt(2^size)."""
+    size = math.ceil(2 * math.log2(4 * 0.83 / bound))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, size)).cast("double")
 
 
 def approx_reach(wh: Warehouse) -> DataFrame:
     """Estimated distinct devices shown a product (within 2%)."""
     return wh.fact_impressions.agg(
-        F.approx_count_distinct("device_id", _rsd(REACH_ERROR)).cast("double")
+        _distinct("device_id", REACH_ERROR)
         .alias("unique_users_estimate"))
 
 
 def approx_reach_by_publisher(wh: Warehouse) -> DataFrame:
     """Estimated distinct devices (within 3%) and exact impressions per publisher."""
     return (wh.fact_impressions.groupBy("publisher_id")
-            .agg(F.approx_count_distinct("device_id", _rsd(PUBLISHER_REACH_ERROR)).cast("double")
+            .agg(_distinct("device_id", PUBLISHER_REACH_ERROR)
                  .alias("devices_estimate"),
                  F.count("*").alias("impressions")))
 
@@ -43,7 +47,7 @@ def approx_reach_by_publisher(wh: Warehouse) -> DataFrame:
 def approx_article_views(wh: Warehouse) -> DataFrame:
     """Estimated distinct page views (within 5%) and exact tag loads per article key."""
     return (wh.fact_tagloads.groupBy("article_key")
-            .agg(F.approx_count_distinct("page_view_id", _rsd(ARTICLE_VIEWS_ERROR)).cast("double")
+            .agg(_distinct("page_view_id", ARTICLE_VIEWS_ERROR)
                  .alias("page_views_estimate"),
                  F.count("*").alias("tagloads")))
 

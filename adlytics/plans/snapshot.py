@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.operators import scd
-from adlytics.operators.writes import read_table
 from adlytics.sources.readers import read_campaign_dumps
 
 HISTORY_COLUMNS = ["version_id", "campaign_id", "campaign_name", "company_name", "brand_id",
@@ -46,7 +45,7 @@ def run_snapshots(spark: SparkSession, dumps_path: str, log_path: str) -> list[d
 
 def read_history(spark: SparkSession, log_path: str) -> DataFrame:
     """The history stored at ``log_path``: one row per version."""
-    hist = scd.history(read_table(spark, log_path))
+    hist = scd.history(scd.applied_log(spark, log_path))
     if hist is None:
         raise FileNotFoundError(log_path)
     return hist.select(*HISTORY_COLUMNS)

@@ -4,9 +4,10 @@ A star join attaches one row per key of each dimension, so the widened fact has
 exactly the fact's rows.  Dimensions whose key repeats (a device with several
 agents, an article under several domains) are first reduced to one row per key
 with a deterministic choice.  Those dimensions grow with traffic, so they are not
-broadcast by hint; adaptive execution broadcasts them when their measured size
-allows and otherwise splits hot fact keys (the shared unknown device, a viral
-article) across tasks with its skew-join handling.
+broadcast by hint.  They are written to the shared folder first: adaptive execution
+broadcasts a stored table when its size allows and otherwise splits hot fact keys (the
+shared unknown device, a viral article) across tasks, which it cannot do while the join
+reuses the partitioning of the aggregation that picks the rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 
 from adlytics.operators.dedupe import keep_first, newest_first
 from adlytics.operators.joins import bounded_broadcast
+from adlytics.operators.writes import write_and_read
 from adlytics.plans.warehouse import Warehouse
+from adlytics.session import scratch_path
 
 CAMPAIGN_BROADCAST_ROWS = 100_000
 
@@ -66,6 +69,10 @@ def _dates(wh: Warehouse) -> DataFrame:
                                            "week_beginning_date"))
 
 
+def _stored(wh: Warehouse, per_key: DataFrame) -> DataFrame:
+    return write_and_read(per_key, scratch_path(wh.spark, "dimension-per-key"))
+
+
 COMMON_ADDED = ["publisher_domain", "publisher_name", "device_type", "os_type", "browser_name",
                 "domain", "section", "sub_section", "article_title", "day_name", "is_weekend",
                 "week_beginning_date"]
@@ -76,13 +83,13 @@ PRODUCT_ADDED = ["product_name", "price", "on_sale", "campaign_id", "campaign_na
 def _widen(wh: Warehouse, fact: DataFrame, date_col: str, with_products: bool) -> DataFrame:
     fact_cols = fact.columns
     out = (fact
-           .join(publisher_per_id(wh), "publisher_id", "left")
-           .join(device_per_id(wh), "device_id", "left")
-           .join(article_per_key(wh), "article_key", "left")
+           .join(_stored(wh, publisher_per_id(wh)), "publisher_id", "left")
+           .join(_stored(wh, device_per_id(wh)), "device_id", "left")
+           .join(_stored(wh, article_per_key(wh)), "article_key", "left")
            .join(_dates(wh), F.col(date_col) == F.col("date_actual"), "left"))
     added = list(COMMON_ADDED)
     if with_products:
-        out = (out.join(product_per_id(wh), "product_id", "left")
+        out = (out.join(_stored(wh, product_per_id(wh)), "product_id", "left")
                .join(campaign_per_brand(wh), "brand_id", "left"))
         added += PRODUCT_ADDED
     return out.select(*fact_cols, *added)
@@ -111,7 +118,7 @@ def device_mix(wh: Warehouse) -> DataFrame:
     classes are attached.
     """
     per_view = wh.fact_tagloads.groupBy("device_id", "page_view_id").agg(F.count("*").alias("n"))
-    classed = per_view.join(device_per_id(wh), "device_id", "left")
+    classed = per_view.join(_stored(wh, device_per_id(wh)), "device_id", "left")
     return (classed.groupBy("device_type", "os_type", "browser_name")
             .agg(F.sum("n").cast("bigint").alias("tagloads"),
                  F.countDistinct("device_id").alias("devices"),
@@ -147,3 +154,28 @@ def bridge_mounts_campaigns(wh: Warehouse) -> DataFrame:
             .groupBy("campaign_id", "campaign_name", "brand_id")
             .agg(F.sum("n").cast("bigint").alias("mounts"),
                  F.countDistinct("article_key").alias("articles")))
+
+
+def bridge_mounts_products(wh: Warehouse) -> DataFrame:
+    """Mounted ad slots in the page views in which each product was shown.
+
+    Mounts are counted per page view first; a product shown several times in a page view
+    counts its mounts once.  The unknown page view links nothing.
+    """
+    known = F.col("page_view_id") != "Unknown"
+    shown = wh.fact_impressions.where(known & F.col("product_id").isNotNull()).select(
+        "page_view_id", "product_id").distinct()
+    mounts = wh.fact_mounts.where(known).groupBy("page_view_id").agg(F.count("*").alias("n"))
+    return shown.join(mounts, "page_view_id").groupBy("product_id").agg(
+        F.sum("n").cast("bigint").alias("mounts"), F.count("*").alias("page_views"))
+
+
+def bridge_tagloads_campaigns(wh: Warehouse) -> DataFrame:
+    """Tag loads linked to the current campaigns whose brand was shown in the same page view."""
+    shown = wh.fact_impressions.where(F.col("page_view_id") != "Unknown").select(
+        "page_view_id", "brand_id").distinct()
+    campaigns = bounded_broadcast(wh.current_campaigns.select("campaign_id", "brand_id").distinct(),
+                                  CAMPAIGN_BROADCAST_ROWS)
+    loads = wh.fact_tagloads.select("event_id", "event_date", "page_view_id")
+    return loads.join(shown.join(campaigns, "brand_id"), "page_view_id").select(
+        "event_id", "event_date", "page_view_id", "campaign_id", "brand_id")

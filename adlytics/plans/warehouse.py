@@ -53,10 +53,8 @@ class Warehouse:
         otherwise re-read and re-flatten the nested raw feed once per table; the
         written table also cuts the lineage back to the raw files.
         """
-        from adlytics.operators.writes import write_table
-        write_table(self.stg_events, path, "event_date")
-        self.__dict__["stg_events"] = (self.spark.read.parquet(path)
-                                       .select(*staging.STG_EVENT_COLUMNS))
+        from adlytics.operators.writes import write_and_read
+        self.__dict__["stg_events"] = write_and_read(self.stg_events, path)
         return self
 
     # staging

@@ -23,7 +23,10 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+        # Quotes inside quoted text are doubled, and quoted text may hold line breaks.  Such a
+        # file is read by one task, so large catalogues should arrive as several files.
+        raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
+               .option("escape", '"').option("multiLine", True).csv(path))
         present = {c.lower(): c for c in raw.columns}
         cols = []
         for field in schema.fields:

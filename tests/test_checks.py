@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from adlytics import jobs
-from adlytics.plans.oracle import with_star
+from adlytics.plans.warehouse import Warehouse
 
 RAW_EVENT_COUNTS = {
     "not_null_event_created_at": "SELECT count(*) FROM ad_events WHERE event_created_at IS NULL",
@@ -12,10 +12,9 @@ RAW_EVENT_COUNTS = {
     "not_null_event_context": "SELECT count(*) FROM ad_events WHERE event_context IS NULL",
     "accepted_event_name": "SELECT count(*) FROM ad_events WHERE event_name IS NOT NULL AND event_name "
                            "NOT IN ('TagLoaded', 'Mounts', 'ProductImpressions', 'ProductClick')",
-    "unique_event_id": with_star("SELECT count(*) FROM (SELECT event_id FROM stg_events "
+    "unique_event_id": ("SELECT count(*) FROM (SELECT event_id FROM stg_events "
                                  "GROUP BY event_id HAVING count(*) > 1)"),
-    "staged_accepted_event_name": with_star(
-        "SELECT count(*) FROM stg_events WHERE event_name NOT IN "
+    "staged_accepted_event_name": ("SELECT count(*) FROM stg_events WHERE event_name NOT IN "
         "('TagLoaded', 'Mounts', 'ProductImpressions', 'ProductClick')"),
 }
 
@@ -25,21 +24,23 @@ CATALOG_COUNTS = {
                           "GROUP BY id HAVING count(*) > 1)",
     "campaigns_accepted_type": "SELECT count(*) FROM campaign_versions WHERE product_type NOT IN "
                                "('CPC', 'CPM', 'CPA')",
-    "stg_products_sale_le_price": with_star("SELECT count(*) FROM stg_products WHERE sale_price > price"),
-    "stg_campaigns_unique_id_valid_from": with_star(
-        "SELECT count(*) FROM (SELECT campaign_id, valid_from FROM stg_campaigns "
+    "stg_products_sale_le_price": ("SELECT count(*) FROM stg_products WHERE sale_price > price"),
+    "stg_campaigns_unique_id_valid_from": ("SELECT count(*) FROM (SELECT campaign_id, valid_from FROM stg_campaigns "
         "GROUP BY ALL HAVING count(*) > 1)"),
-    "stg_campaigns_cpm_rate": with_star(
-        "SELECT count(*) FROM stg_campaigns WHERE product_type = 'CPM' AND cmp_rate <= 0"),
+    "stg_campaigns_cpm_rate": ("SELECT count(*) FROM stg_campaigns WHERE product_type = 'CPM' AND cmp_rate <= 0"),
 }
 
 
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(spark, sf001):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ["ad_events", "product_catalog", "campaign_versions", "company_names"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    wh = Warehouse.from_dir(spark, sf001)
+    for t in ["stg_events", "stg_products", "stg_campaigns", "dim_articles", "dim_products",
+              "dim_publishers", "fact_tagloads", "fact_mounts", "fact_impressions", "fact_clicks"]:
+        con.register(t, wh.table(t).toArrow())
     return con
 
 
@@ -69,8 +70,7 @@ def test_orphan_references(spark, sf001, duck):
     for (fact, col), n in got.items():
         dim = {"article_key": "dim_articles", "product_id": "dim_products",
                "publisher_id": "dim_publishers"}[col]
-        expected = duck.sql(with_star(
-            f"SELECT count(*) FROM {fact} f WHERE f.{col} IS NOT NULL AND f.{col} NOT IN "
+        expected = duck.sql((f"SELECT count(*) FROM {fact} f WHERE f.{col} IS NOT NULL AND f.{col} NOT IN "
             f"(SELECT {col} FROM {dim} WHERE {col} IS NOT NULL)")).fetchall()[0][0]
         assert n == expected, (fact, col)
 
