@@ -44,22 +44,30 @@ class Lattice:
     """All segmentations of a word into pieces, weighted by the pieces' probabilities."""
 
     def __init__(self, pieces: dict[str, float]) -> None:
-        self.pieces, self.longest = pieces, max(map(len, pieces))
+        # Beginnings of pieces are kept too, without a probability: a search that leaves them
+        # can stop.
+        self._pieces: dict[str, float | None] = {
+            piece[:n]: None for piece in pieces for n in range(1, len(piece))}
+        self._pieces.update(pieces)
 
     def arcs(self, word: str) -> list[list[tuple[int, str, float]]]:
         """For each end in ``word``: start, piece and log probability of what can end there.
 
         A character that no piece covers is spelled by its bytes.
         """
-        pieces, found = self.pieces, []
-        for end in range(1, len(word) + 1):
-            here = [(start, piece, pieces[piece])
-                    for start in range(max(0, end - self.longest), end)
-                    if (piece := word[start:end]) in pieces]
-            if not here or here[-1][0] != end - 1:
-                spelled = sum(pieces.get(f"<0x{b:02X}>", -20.0) for b in word[end - 1].encode())
-                here.append((end - 1, "", spelled))
-            found.append(here)
+        get, size = self._pieces.get, len(word)
+        found: list[list[tuple[int, str, float]]] = [[] for _ in word]
+        for start in range(size):
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                log = get(piece, 1.0)
+                if log is not None:
+                    if log > 0:
+                        break
+                    found[end - 1].append((start, piece, log))
+            if not found[start] or found[start][-1][0] != start:
+                spelled = sum(get(f"<0x{b:02X}>") or -20.0 for b in word[start].encode())
+                found[start].append((start, "", spelled))
         return found
 
     @staticmethod
@@ -67,6 +75,9 @@ class Lattice:
         """Log probability, summed over all segmentations, of the word up to each place."""
         reached = [0.0]
         for here in arcs:
+            if len(here) == 1:
+                reached.append(reached[here[0][0]] + here[0][2])
+                continue
             logs = [reached[start] + log for start, _, log in here]
             top = max(logs)
             reached.append(top + math.log(sum([math.exp(x - top) for x in logs])))
