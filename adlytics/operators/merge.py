@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adlytics.operators.writes import (
-    balanced, delete_own_path, folder_names, mark, partition_values, path_exists, read_table)
+    balanced, delete_own_path, folder_names, partition_values, read_table, read_text, write_text)
 
 class MergeKeyConflict(ValueError):
     """A batch holds the same merge key more than once."""
@@ -41,25 +41,25 @@ def finish_pending(spark: SparkSession, target_path: str) -> None:
     """Complete merges into ``target_path`` that stopped while partitions were replaced."""
     root = f"{target_path}.merges"
     for run in folder_names(spark, root):
-        if path_exists(spark, f"{root}/{run}/touched/_SUCCESS") and not path_exists(
-                spark, f"{root}/{run}/done"):
-            _replace_partitions(spark, target_path, f"{root}/{run}")
+        names = folder_names(spark, f"{root}/{run}")
+        if "touched" in names and "done" not in names:
+            plan = json.loads(read_text(spark, f"{root}/{run}/touched"))
+            _replace_partitions(spark, target_path, f"{root}/{run}", plan["column"],
+                                T.StructType.fromJson(plan["schema"]), plan["partitions"])
 
 
-def _replace_partitions(spark: SparkSession, target_path: str, run: str) -> None:
-    plan = spark.read.schema("partition string, column string, fields string").parquet(
-        f"{run}/touched").collect()
-    column, schema = plan[0]["column"], T.StructType.fromJson(json.loads(plan[0]["fields"]))
+def _replace_partitions(spark: SparkSession, target_path: str, run: str, column: str,
+                        schema: T.StructType, partitions: list[str]) -> None:
     (spark.read.schema(schema).parquet(f"{run}/rows").select(*schema.names)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(target_path))
     present = partition_values(spark, f"{run}/rows", column)
     empty = T.StructType([f for f in schema.fields if f.name != column])
-    for row in plan:
-        if row["partition"] not in present:
+    for value in partitions:
+        if value not in present:
             (spark.createDataFrame([], empty).write.mode("overwrite")
-             .parquet(_partition_dir(target_path, column, row["partition"])))
-    mark(spark, f"{run}/done")
+             .parquet(_partition_dir(target_path, column, value)))
+    write_text(spark, f"{run}/done", "")
 
 
 def latest_value(spark: SparkSession, path: str, column: str):
@@ -114,11 +114,9 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
     finish_pending(spark, target_path)
     target = read_table(spark, target_path, schema)
     created = target is None
-    if created:
-        target = spark.createDataFrame([], schema)
 
     batch = batch.select(*cols)
-    if newer_col is not None:
+    if newer_col is not None and not created:
         stored = target.select(key, F.col(newer_col).alias("__stored"))
         batch = (batch.join(stored, key, "left")
                  .where(F.col("__stored").isNull() | (F.col(newer_col) > F.col("__stored")))
@@ -130,19 +128,23 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
         if not keys_unique:
             assert_unique_keys(batch, key)
 
-        batch_keys = batch.select(key)
-        old_parts = target.join(batch_keys, key, "left_semi").select(partition_col)
-        touched = [r[0] for r in old_parts.union(batch.select(partition_col)).distinct().collect()]
+        content, partitions_of = batch, batch.select(partition_col)
+        if not created:
+            batch_keys = batch.select(key)
+            partitions_of = partitions_of.union(
+                target.join(batch_keys, key, "left_semi").select(partition_col))
+        touched = [r[0] for r in partitions_of.distinct().collect()]
         if not touched:
             return {"partitions": 0, "created": created}
-
-        kept = target.where(F.col(partition_col).isin(touched)).join(batch_keys, key, "left_anti")
-        (balanced(kept.unionByName(batch), partition_col)
+        if not created:
+            content = target.where(F.col(partition_col).isin(touched)).join(
+                batch_keys, key, "left_anti").unionByName(batch)
+        (balanced(content, partition_col)
          .write.partitionBy(partition_col).parquet(f"{run}/rows"))
-        spark.createDataFrame(
-            [(_partition_text(value), partition_col, schema.json()) for value in touched],
-            "partition string, column string, fields string").write.parquet(f"{run}/touched")
-        _replace_partitions(spark, target_path, run)
+        partitions = [_partition_text(value) for value in touched]
+        write_text(spark, f"{run}/touched", json.dumps({
+            "column": partition_col, "schema": schema.jsonValue(), "partitions": partitions}))
+        _replace_partitions(spark, target_path, run, partition_col, schema, partitions)
         delete_own_path(spark, run)
     finally:
         if persist_batch:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adlytics.functions.columns import identity_key
 from adlytics.operators.dedupe import keep_latest
-from adlytics.operators.writes import folder_names, mark, read_table
+from adlytics.operators.writes import folder_names, read_table, write_text
 
 RUN_COL = "run_id"
 
@@ -91,5 +91,5 @@ def apply_run(spark: SparkSession, log_path: str, extract: DataFrame, key: str,
     delta = changes(distinct, history(log), key, checked, carried, as_of)
     (delta.withColumn(RUN_COL, F.lit(rid)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(RUN_COL).parquet(log_path))
-    mark(spark, f"{log_path}.runs/{rid}")
+    write_text(spark, f"{log_path}.runs/{rid}", "")
     return True

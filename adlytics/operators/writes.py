@@ -55,10 +55,19 @@ def write_and_read(df: DataFrame, path: str, partition_by: str | None = None) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears under its name only once it is complete."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hpath(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    partial = hpath(f"{path}.partial")
+    stream = fs.create(partial, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    fs.rename(partial, hpath(path))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return "\n".join(row[0] for row in spark.read.text(path).collect())
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:

@@ -46,7 +46,7 @@ def test_history_run_without_marker_is_written_again(spark, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(scd, "mark", stop)
+        patch.setattr(scd, "write_text", stop)
         with pytest.raises(RuntimeError):
             scd.apply_run(spark, log, extracts[1], "id", ["name"], ["extra"], times[1])
     assert [r["name"] for r in scd.history(scd.applied_log(spark, log)).collect()] == ["old"]
