@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators.writes import write_and_read
-from adlytics.plans import approx, build, incremental, monitoring, quality, reports, snapshot, star
+from adlytics.plans import (
+    approx, build, incremental, monitoring, quality, refresh, reports, snapshot, star)
 from adlytics.plans.facts import FACT_DATES
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import scratch_path
-from adlytics.sources.readers import table_path
+from adlytics.sources.readers import load_raw, table_path
 
 
 def warehouse(spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:
@@ -157,6 +158,13 @@ def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
         scratch_path(spark, "full-build"))
 
 
+def star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bring the stored star up to date, then write every business report from its tables."""
+    root, raw = scratch_path(spark, "star"), load_raw(spark, source_dir)
+    refresh.refresh_star(spark, raw, root)
+    return refresh.write_reports(build.WrittenWarehouse(spark, raw, root), f"{root}/reports")
+
+
 def _incremental(fact: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         target = scratch_path(spark, f"incremental-{fact}")
