@@ -111,3 +111,9 @@ def test_bridges(wh):
     assert b == [("e1", "p1"), ("e1", "p2"), ("e2", "p1"), ("e2", "p2"), ("e5", "p1"), ("e5", "p3")]
     m = sorted(rows(star.bridge_mounts_campaigns(wh)))
     assert m == [("1", "Spring v2", "b1", 3, 1), ("2", "Unknown", "b2", 3, 1)]
+
+
+def test_bridges_through_the_page_view(wh):
+    assert sorted(rows(star.bridge_mounts_products(wh))) == [("p1", 3, 1), ("p2", 3, 1)]
+    links = star.bridge_tagloads_campaigns(wh).select("event_id", "campaign_id")
+    assert sorted(rows(links)) == [("e1", "1"), ("e2", "1"), ("e5", "1"), ("e5", "2")]
