@@ -9,11 +9,14 @@ session's shared ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators.writes import write_and_read
 from adlytics.plans import (
-    approx, build, incremental, monitoring, quality, refresh, reports, snapshot, star)
+    approx, build, incremental, journeys, monitoring, quality, refresh, repair, reports, snapshot,
+    star)
 from adlytics.plans.facts import FACT_DATES
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import scratch_path
@@ -87,6 +90,7 @@ reach_by_campaign = _report(reports.reach_by_campaign)
 product_ctr = _report(reports.product_ctr)
 brand_daily_performance = _report(reports.brand_daily_performance)
 campaign_billing = _report(reports.campaign_billing)
+campaign_version_billing = _report(reports.campaign_version_billing)
 catalog_coverage = _report(reports.catalog_coverage)
 price_drift = _report(reports.price_drift)
 impressions_by_campaign_version = _report(reports.impressions_by_campaign_version)
@@ -99,6 +103,12 @@ article_daily_traffic = _report(reports.article_daily_traffic)
 hourly_traffic = _report(reports.hourly_traffic)
 weekly_company_clicks = _report(reports.weekly_company_clicks)
 
+# Page views, visits and click paths
+
+page_view_depth = _report(journeys.page_view_depth)
+device_sessions = _report(journeys.device_sessions)
+click_paths = _report(journeys.click_paths)
+
 # Wide facts and bridges
 
 star_join_tagloads = _report(star.star_join_tagloads)
@@ -150,12 +160,29 @@ quality_report = _checked(quality.quality_report, "quality-report")
 # Builds, incremental loads and history; outputs go under the shared folder.
 
 
-def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build, write and check the whole star schema; row counts per written table."""
+def _build(spark: SparkSession, source_dir: str, root: str, **kwargs) -> DataFrame:
     return build.full_build(
         spark, table_path(source_dir, "events"), table_path(source_dir, "products"),
-        table_path(source_dir, "campaigns"), table_path(source_dir, "companies"),
-        scratch_path(spark, "full-build"))
+        table_path(source_dir, "campaigns"), table_path(source_dir, "companies"), root, **kwargs)
+
+
+def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build, write and check the whole star schema; row counts per written table."""
+    return _build(spark, source_dir, scratch_path(spark, "full-build"))
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the star schema, then five business reports from its tables, as one long table."""
+    root = scratch_path(spark, "published")
+    _build(spark, source_dir, root, run_checks=False)
+    stored = build.WrittenWarehouse(spark, load_raw(spark, source_dir), root)
+    return write_and_read(refresh.dashboard_reports(stored), f"{root}/_reports")
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The event-derived star tables after one refresh per landing day; rows per table and day."""
+    return refresh.refresh_by_day(spark, load_raw(spark, source_dir),
+                                  scratch_path(spark, "daily-star"))
 
 
 def star_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,6 +208,15 @@ incremental_mounts = _incremental("fact_mounts")
 incremental_tagloads = _incremental("fact_tagloads")
 
 
+def repair_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all facts day by day, then rebuild the days that differ from the whole feed."""
+    root, events = scratch_path(spark, "repaired"), table_path(source_dir, "events")
+    with ThreadPoolExecutor(max_workers=len(FACT_DATES)) as pool:
+        list(pool.map(lambda fact: incremental.run_daily(spark, events, fact, f"{root}/{fact}"),
+                      FACT_DATES))
+    return repair.repair_facts(warehouse(spark, source_dir), root)
+
+
 def campaign_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change history of campaign names and companies from the daily extracts."""
     log = scratch_path(spark, "campaign-history")

@@ -62,6 +62,21 @@ def _replace_partitions(spark: SparkSession, target_path: str, run: str, column:
     write_text(spark, f"{run}/done", "")
 
 
+def replace_partitions(spark: SparkSession, target_path: str, content: DataFrame, column: str,
+                       values: list) -> None:
+    """Replace the partitions ``values`` of ``column`` by the rows of ``content``.
+
+    ``content`` may read the target.  Partitions that it has no rows for end up empty.
+    """
+    run = f"{target_path}.merges/{uuid.uuid4().hex}"
+    balanced(content, column).write.partitionBy(column).parquet(f"{run}/rows")
+    partitions = [_partition_text(value) for value in values]
+    write_text(spark, f"{run}/touched", json.dumps({
+        "column": column, "schema": content.schema.jsonValue(), "partitions": partitions}))
+    _replace_partitions(spark, target_path, run, column, content.schema, partitions)
+    delete_own_path(spark, run)
+
+
 def latest_value(spark: SparkSession, path: str, column: str):
     """Greatest value of ``column`` in the table at ``path`` (None when empty or absent)."""
     finish_pending(spark, path)
@@ -123,7 +138,6 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
                  .drop("__stored"))
     if persist_batch:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    run = f"{target_path}.merges/{uuid.uuid4().hex}"
     try:
         if not keys_unique:
             assert_unique_keys(batch, key)
@@ -139,13 +153,7 @@ def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: s
         if not created:
             content = target.where(F.col(partition_col).isin(touched)).join(
                 batch_keys, key, "left_anti").unionByName(batch)
-        (balanced(content, partition_col)
-         .write.partitionBy(partition_col).parquet(f"{run}/rows"))
-        partitions = [_partition_text(value) for value in touched]
-        write_text(spark, f"{run}/touched", json.dumps({
-            "column": partition_col, "schema": schema.jsonValue(), "partitions": partitions}))
-        _replace_partitions(spark, target_path, run, partition_col, schema, partitions)
-        delete_own_path(spark, run)
+        replace_partitions(spark, target_path, content.select(*cols), partition_col, touched)
     finally:
         if persist_batch:
             batch.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,3 +184,10 @@ def orphan_references(spark: SparkSession, wh: Warehouse, audit_root: str | None
 
 def quality_report(spark: SparkSession, wh: Warehouse, audit_root: str | None) -> DataFrame:
     return ck.evaluate(spark, _tables(wh), full_check_list(wh), audit_root)
+
+
+def table_checks(spark: SparkSession, wh: Warehouse, names: Sequence[str],
+                 audit_root: str | None) -> DataFrame:
+    """Every declared check of the tables ``names``."""
+    checks = [c for c in full_check_list(wh) if c.table in names]
+    return ck.evaluate(spark, _tables(wh), checks, audit_root)

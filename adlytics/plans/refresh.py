@@ -7,19 +7,25 @@ stored tables, so none of them derives the star from the raw feed again.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlytics.operators.merge import MergeKeyConflict
 from adlytics.operators.writes import write_and_read, write_table
-from adlytics.plans import incremental, reports
+from adlytics.plans import incremental, quality, reports
 from adlytics.plans.build import WrittenWarehouse
 from adlytics.plans.facts import FACT_DATES
 from adlytics.plans.warehouse import STAR_TABLES, Warehouse
 from adlytics.sources.readers import RawTables
 
+# Tables that new events can change.
+EVENT_TABLES = ["dim_publishers", "dim_articles", "dim_devices", *FACT_DATES]
+
 REPORTS: list[Callable[[Warehouse], DataFrame]] = [
     reports.top_articles, reports.top_clicked_products, reports.top_campaign_product,
     reports.mount_rate, reports.reach, reports.top_clicked_products_active_week,
@@ -56,6 +62,63 @@ def refresh_star(spark: SparkSession, raw: RawTables, root: str, days: int = 1,
                                  "table_name string, rebuilt boolean, row_count long")
 
 
+def refresh_by_day(spark: SparkSession, raw: RawTables, root: str, days: int = 1,
+                   parallel_jobs: int = 4) -> DataFrame:
+    """One refresh of the event-derived tables per landing day, then their declared checks.
+
+    Each refresh merges all events landed so far into the four facts and rebuilds publishers,
+    articles and devices.  A fact whose batch repeats a key stays as it was.  The failures are
+    stored beside the tables.  Returns ``table_name``, ``day`` and ``row_count``: facts by day,
+    dimensions whole with a null day.
+    """
+    def refresh(landed: Warehouse, name: str) -> None:
+        if name not in FACT_DATES:
+            write_table(landed.table(name), f"{root}/{name}")
+            return
+        try:
+            incremental.run_once(spark, landed.raw.events, name, f"{root}/{name}", days)
+        except MergeKeyConflict:
+            pass
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        for day in incremental.landing_days(raw.events):
+            events = raw.events.where(F.col("file_date") <= F.lit(day))
+            landed = Warehouse(spark, dataclasses.replace(raw, events=events))
+            list(pool.map(partial(refresh, landed), EVENT_TABLES))
+
+    stored = WrittenWarehouse(spark, raw, root, stored_tables=EVENT_TABLES)
+    write_table(quality.table_checks(spark, stored, EVENT_TABLES, f"{root}/_audit"),
+                f"{root}/_quality_report")
+
+    def counts(name: str) -> DataFrame:
+        day = F.col(FACT_DATES[name]) if name in FACT_DATES else F.lit(None).cast("date")
+        table = stored.table(name).select(day.alias("day"))
+        found = (table.groupBy("day").agg(F.count("*").alias("row_count")) if name in FACT_DATES
+                 else table.agg(F.lit(None).cast("date").alias("day"), F.count("*").alias("row_count")))
+        return found.select(F.lit(name).alias("table_name"), "day", "row_count")
+
+    return reduce(DataFrame.unionByName, map(counts, EVENT_TABLES))
+
+
+def dashboard_reports(wh: Warehouse) -> DataFrame:
+    """Five business reports in one long table: ``report``, ``group_name``, ``item``, ``value``."""
+    columns = [
+        (reports.top_articles, "domain", "article_title", "traffic_count"),
+        (reports.top_clicked_products, "company_name", "product_name", "click_count"),
+        (reports.top_campaign_product, "campaign_name", "product_name", "impression_count"),
+        (reports.mount_rate, "domain", None, "mount_rate"),
+        (reports.reach, None, None, "unique_users_advertised"),
+    ]
+
+    def text(name: str | None) -> Column:
+        return (F.lit(None) if name is None else F.col(name)).cast("string")
+
+    return reduce(DataFrame.unionByName, [
+        report(wh).select(F.lit(report.__name__).alias("report"), text(group).alias("group_name"),
+                          text(item).alias("item"), F.col(value).cast("double").alias("value"))
+        for report, group, item, value in columns])
+
+
 def write_reports(wh: Warehouse, root: str, parallel_jobs: int = 4) -> DataFrame:
     """Write every business report under ``root``; return ``report_name`` and ``row_count``."""
     def write(report: Callable[[Warehouse], DataFrame]) -> tuple[str, int]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlytics.operators.joins import bounded_broadcast
@@ -261,12 +261,41 @@ def campaign_billing(wh: Warehouse) -> DataFrame:
     camps = wh.current_campaigns.select("campaign_id", "campaign_name", "brand_id", "product_type",
                                         "cpc_rate", "cmp_rate")
     joined = camps.join(imps, "brand_id", "left").join(clicks, "brand_id", "left")
+    return joined.select("campaign_id", "campaign_name", "brand_id", "product_type", *_billed())
+
+
+def _billed() -> list[Column]:
+    """Impressions and clicks, 0 when missing, and their cost by billing type and rate."""
     i = F.coalesce("impressions", F.lit(0)).cast("bigint")
     c = F.coalesce("clicks", F.lit(0)).cast("bigint")
     cost = (F.when(F.col("product_type") == "CPC", c * F.col("cpc_rate"))
             .when(F.col("product_type") == "CPM", i / F.lit(1000.0) * F.col("cmp_rate")))
-    return joined.select("campaign_id", "campaign_name", "brand_id", "product_type",
-                         i.alias("impressions"), c.alias("clicks"), cost.cast("double").alias("cost"))
+    return [i.alias("impressions"), c.alias("clicks"), cost.cast("double").alias("cost")]
+
+
+def campaign_version_billing(wh: Warehouse) -> DataFrame:
+    """Estimated cost per campaign version from its brand's traffic while it was valid.
+
+    An event inside several versions counts for each; a version without a start has no traffic.
+    """
+    span = ["brand_id", "valid_from", "valid_to"]
+    versions = bounded_broadcast(
+        wh.dim_campaigns.where("valid_from is not null").select(*span).distinct(),
+        CAMPAIGN_BROADCAST_ROWS)
+    events = (wh.fact_impressions.select(F.col("brand_id").alias("brand"), F.lit(0).alias("click"),
+                                         F.col("impression_timestamp").alias("at"))
+              .unionByName(wh.fact_clicks.select(F.col("brand_id").alias("brand"),
+                                                 F.lit(1).alias("click"),
+                                                 F.col("click_timestamp").alias("at"))))
+    valid = ((F.col("brand") == F.col("brand_id")) & (F.col("at") >= F.col("valid_from"))
+             & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to"))))
+    traffic = events.join(versions, valid).groupBy(*span).agg(
+        F.count_if(F.col("click") == 0).alias("impressions"),
+        F.count_if(F.col("click") == 1).alias("clicks")).select(
+        F.struct(*span).alias("span"), "impressions", "clicks")
+    return wh.dim_campaigns.join(traffic, F.struct(*span) == F.col("span"), "left").select(
+        "campaign_id", "campaign_name", "brand_id", "product_type", "valid_from", "valid_to",
+        *_billed())
 
 
 def catalog_coverage(wh: Warehouse) -> DataFrame:

@@ -3,9 +3,13 @@
 import dataclasses
 import datetime as dt
 
+from pyspark.sql import Row
+
 from adlytics.plans import reports
 from adlytics.plans.build import WrittenWarehouse
-from adlytics.plans.refresh import REPORTS, refresh_star, write_reports
+from adlytics.plans.refresh import (
+    EVENT_TABLES, REPORTS, dashboard_reports, refresh_by_day, refresh_star, write_reports)
+from adlytics.plans.repair import repair_facts
 from adlytics.plans.warehouse import STAR_TABLES, Warehouse
 from tests import handworked
 
@@ -51,3 +55,51 @@ def test_a_repeated_key_rebuilds_the_fact(spark, tmp_path):
     refreshed = {r.table_name: (r.rebuilt, r.row_count)
                  for r in refresh_star(spark, raw, str(tmp_path / "star")).collect()}
     assert refreshed["fact_mounts"] == (True, Warehouse(spark, raw).fact_mounts.count())
+
+
+def test_daily_refreshes_then_repair_of_a_late_day(spark, tmp_path):
+    # Made up: an impression of the first day that lands after the look-back.
+    late = handworked.event(
+        "late", dt.datetime(2025, 5, 20, 11, tzinfo=dt.timezone.utc), "ProductImpressions", "d1",
+        "v1", handworked.URL_A, products=[("p1", "b1", "9")], file_day=dt.date(2025, 5, 28))
+    raw = handworked.raw_tables(spark, [*handworked.events_rows(), late])
+    root, built = str(tmp_path / "star"), Warehouse(spark, raw)
+    days = {"first": dt.date(2025, 5, 20), "last": dt.date(2025, 5, 27)}
+    counts = {(r.table_name, r.day): r.row_count for r in refresh_by_day(spark, raw, root).collect()}
+    assert counts == {
+        ("dim_publishers", None): 1, ("dim_articles", None): 2, ("dim_devices", None): 3,
+        ("fact_tagloads", days["first"]): 2, ("fact_tagloads", days["last"]): 2,
+        ("fact_mounts", days["first"]): 3, ("fact_clicks", days["first"]): 1,
+        ("fact_clicks", days["last"]): 2, ("fact_impressions", days["first"]): 2,
+        ("fact_impressions", days["last"]): 2}
+    checks = spark.read.parquet(f"{root}/_quality_report")
+    assert {r.table_name for r in checks.select("table_name").collect()} == set(EVENT_TABLES)
+
+    assert [tuple(r) for r in repair_facts(built, root).collect()] == [
+        ("fact_impressions", days["first"], 2, 3)]
+    assert repair_facts(built, root).count() == 0
+    stored = WrittenWarehouse(spark, raw, root, stored_tables=EVENT_TABLES)
+    assert _rows(stored.fact_impressions) == _rows(built.fact_impressions)
+
+
+def test_a_day_without_events_is_emptied_and_missing_facts_are_created(spark, tmp_path):
+    raw, root = handworked.raw_tables(spark), str(tmp_path / "star")
+    first_day = dataclasses.replace(raw, events=raw.events.where("file_date = '2025-05-20'"))
+    full, part = Warehouse(spark, raw), Warehouse(spark, first_day)
+    assert repair_facts(full, root).count() == 7
+    assert {(r.rows_before > 0, r.rows_after) for r in repair_facts(part, root).collect()} == {
+        (True, 0)}
+    assert repair_facts(part, root).count() == 0
+
+
+def test_dashboard_reports_hold_the_rows_of_each_report(spark):
+    wh = Warehouse(spark, handworked.raw_tables(spark))
+    assert _rows(dashboard_reports(wh)) == sorted(map(repr, [
+        Row(report="top_articles", group_name="news.example", item="Curly Tips", value=2.0),
+        Row(report="top_articles", group_name="news.example", item="Big Match", value=1.0),
+        Row(report="top_clicked_products", group_name="Acme Group", item="Desk", value=1.0),
+        Row(report="top_clicked_products", group_name="Unknown Company", item="Skirt", value=1.0),
+        Row(report="top_campaign_product", group_name="Spring v2", item="Desk", value=2.0),
+        Row(report="top_campaign_product", group_name="Unknown", item="Skirt", value=1.0),
+        Row(report="mount_rate", group_name="news.example", item=None, value=0.75),
+        Row(report="reach", group_name=None, item=None, value=2.0)]))
