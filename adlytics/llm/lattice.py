@@ -90,13 +90,16 @@ class Lattice:
         """How often each piece is expected in ``word``, over all its segmentations."""
         arcs = self.arcs(word)
         reached = self.forward(arcs)
-        rest = [-math.inf] * len(arcs) + [0.0]
+        # How likely a segmentation has a boundary at each place; arcs share that of their end.
+        boundary = [0.0] * len(arcs) + [1.0]
         for end in range(len(arcs), 0, -1):
-            for start, piece, log in arcs[end - 1]:
-                a, b = rest[start], rest[end] + log
-                rest[start] = max(a, b) + math.log1p(math.exp(-abs(a - b)))
+            here, ends = arcs[end - 1], boundary[end]
+            for start, piece, log in here:
+                times = ends if len(here) == 1 else ends * math.exp(
+                    reached[start] + log - reached[end])
+                boundary[start] += times
                 if piece:
-                    yield piece, math.exp(reached[start] + b - reached[-1])
+                    yield piece, times
 
 
 @lru_cache(maxsize=2)
