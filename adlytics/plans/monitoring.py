@@ -13,14 +13,16 @@ def replayed_events(wh: Warehouse) -> DataFrame:
     """Event ids received more than once, with copy counts, time spread and files.
 
     ``identical`` is true when every raw copy is equal in every column, landing
-    day included.  One aggregation per event id; the whole raw row is compared as
-    a struct, so no copies are collected into memory.
+    day included.  Repeated ids are found from the id column alone, so only their
+    rows are read whole; these are compared as structs, and no copies are collected.
     """
     raw = wh.raw.events.where(F.col("event_context.eid").isNotNull()
                               & F.col("event_created_at").isNotNull())
     whole = F.struct(*[F.col(c) for c in raw.columns])
     created = utc_wall_clock("event_created_at")
-    g = (raw.groupBy(F.col("event_context.eid").alias("event_id"))
+    event_id = F.col("event_context.eid").alias("event_id")
+    repeated = raw.groupBy(event_id).count().where("count >= 2").select("event_id")
+    g = (raw.select("*", event_id).join(repeated, "event_id", "left_semi").groupBy("event_id")
          .agg(F.count("*").alias("row_count"),
               F.countDistinct(created).alias("distinct_times"),
               F.min(created).alias("first_created_at"),
@@ -28,9 +30,7 @@ def replayed_events(wh: Warehouse) -> DataFrame:
               F.min("file_date").alias("first_file_date"),
               F.max("file_date").alias("last_file_date"),
               F.min(whole).alias("lo"), F.max(whole).alias("hi")))
-    return (g.where(F.col("row_count") >= 2)
-            .withColumn("identical", F.col("lo") == F.col("hi"))
-            .drop("lo", "hi"))
+    return g.withColumn("identical", F.col("lo") == F.col("hi")).drop("lo", "hi")
 
 
 def late_arrivals(wh: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from adlytics.plans import approx, reports, star
+from adlytics.plans import approx, monitoring, reports, star
 from adlytics.plans.warehouse import Warehouse
 from tests import handworked
 
@@ -117,3 +117,24 @@ def test_bridges_through_the_page_view(wh):
     assert sorted(rows(star.bridge_mounts_products(wh))) == [("p1", 3, 1), ("p2", 3, 1)]
     links = star.bridge_tagloads_campaigns(wh).select("event_id", "campaign_id")
     assert sorted(rows(links)) == [("e1", "1"), ("e2", "1"), ("e5", "1"), ("e5", "2")]
+
+
+def test_price_drift(wh):
+    assert sorted(rows(reports.price_drift(wh))) == [
+        ("p1", 75.0, 1, 1, 99.0, 99.0), ("p2", 50.0, 1, 1, 50.5, 50.5), ("p3", 100.0, 1, 1, 80.0, 80.0)]
+
+
+def test_replayed_events(spark):
+    events = handworked.events_rows()
+    wh = Warehouse(spark, handworked.raw_tables(spark, [*events, events[2]]))
+    days = [dt.date(2025, 5, 20)] * 2
+    assert sorted(rows(monitoring.replayed_events(wh))) == [
+        ("e1", 2, 2, dt.datetime(2025, 5, 20, 10, 0), dt.datetime(2025, 5, 20, 10, 5), *days, False),
+        ("e2", 2, 1, dt.datetime(2025, 5, 20, 10, 6), dt.datetime(2025, 5, 20, 10, 6), *days, True)]
+
+
+def test_calendar(wh):
+    dates = {r.date_actual: tuple(r) for r in wh.dim_dates.collect()}
+    assert len(dates) == (wh.calendar_end - wh.calendar_start).days + 1
+    sunday = dt.date(2025, 5, 25)
+    assert dates[sunday] == ("20250525", sunday, 2025, 5, 25, 1, dt.date(2025, 5, 19), "Sunday", True)
