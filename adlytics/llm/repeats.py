@@ -4,7 +4,8 @@ A passage of ``length`` bytes can only repeat if the anchor inside it does: of a
 strings in the passage, the one whose hash is smallest.  Consecutive passages mostly share
 their anchor, so a text falls into stretches of passages with one anchor each.  Stretches with
 the same anchor meet in one task, where all their suffixes are sorted; neighbours with a common
-prefix of ``length`` bytes are repeats.
+prefix of ``length`` bytes are repeats.  Where too many distinct stretches share an anchor to be
+sorted in one task, their passages are counted by hash instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BUCKET_BITS = 20
 # Passages of a text that are looked at together, and bytes whose suffixes are sorted together.
 SEGMENT = 1 << 19
 SORTED_BYTES = 1 << 20
+# Most bytes of distinct stretches with one anchor that are sorted in a task, whatever the corpus.
+GROUP_BYTES = 4 << 20
 STRETCH = "anchor long, content long, doc long, size int, start int, passages int"
 
 
@@ -155,8 +158,58 @@ def _sort_by_anchor(length: int):
     return run
 
 
+def meeting_stretches(all_stretches: DataFrame, length: int, group_bytes: int) -> DataFrame:
+    """Distinct stretches whose anchor occurs again, with their ``copies`` and one place of each.
+
+    ``large`` marks those whose anchor has more than ``group_bytes`` of them.
+    """
+    counted = all_stretches.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc", "size", "start", "passages")).alias("at"))
+    group = Window.partitionBy("anchor")
+    return counted.withColumns({
+        "all": F.sum("copies").over(group),
+        "large": F.sum(F.col("at.passages") + F.lit(length - 1)).over(group) > group_bytes,
+    }).where("all > 1").select("anchor", "content", "copies", "at.*", "large")
+
+
+def cut_stretches(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The bytes of each stretch in ``wanted`` as ``part``."""
+    per_text = wanted.groupBy("doc", "size").agg(F.collect_list(
+        F.struct("anchor", "content", "copies", "start", "passages")).alias("asked"))
+
+    def cut(all_texts, requests):
+        for text, asked in zip(all_texts, requests):
+            for r in asked:
+                yield (r["anchor"], r["content"], r["copies"],
+                       text[r["start"]:r["start"] + r["passages"] + length - 1])
+
+    return map_rows(texts.join(per_text, ["doc", "size"]).select("text", "asked"),
+                    "anchor long, content long, copies long, part binary", cut, block=64)
+
+
+def count_passages(parts: DataFrame, length: int) -> DataFrame:
+    """Repeated passages among ``parts`` as ``content``, ``first`` and ``end``, found by hash.
+
+    No task needs to see all parts with an anchor, so their number does not matter.
+    """
+
+    def rows(anchors, contents, copies, all_parts):
+        for anchor, content, n, part in zip(anchors, contents, copies, all_parts):
+            for at in range(len(part) - length + 1):
+                yield anchor, xxh64_intdigest(part[at:at + length]) - (1 << 63), content, at, n
+
+    passages = stored(map_rows(parts, "anchor long, passage long, content long, at int, copies long",
+                               rows, block=64), "passages")
+    repeated = passages.groupBy("anchor", "passage").agg(F.sum("copies").alias("all")).where(
+        "all > 1").select("anchor", "passage")
+    # Within a run of neighbours, the place and the row number grow alike.
+    run = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))
+    return passages.join(repeated, ["anchor", "passage"]).withColumn("run", run).groupBy(
+        "content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("end")).drop("run")
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+                   text_col: str = "text", group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove every byte that a repeated passage of ``length`` bytes covers.
 
     A passage repeats if it also starts anywhere else in the corpus, the same text included.
@@ -165,33 +218,24 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     empty; texts shorter than ``length`` stay whole; equal rows repeat each other.
 
     Equal stretches are counted before they meet, and one of them stands for all, so copies cost
-    no more than one text.
+    no more than one text.  Up to ``group_bytes`` of distinct stretches with the same anchor are
+    sorted together; the result does not depend on it.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text")).select(
         "id", "text", F.xxhash64("id", "text").alias("doc"), F.octet_length("text").alias("size"))
     all_stretches = find_stretches(texts, length, common_anchors(texts))
 
-    counted = all_stretches.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "size", "start", "passages")).alias("at"))
-    meeting = counted.withColumn("all", F.sum("copies").over(Window.partitionBy("anchor")))
-    asked = stored(meeting.where("all > 1").select("anchor", "content", "copies", "at.*"),
-                   "repeated-anchors")
-    per_text = asked.groupBy("doc", "size").agg(F.collect_list(
-        F.struct("anchor", "content", "copies", "start", "passages")).alias("asked"))
-
-    def cut(all_texts, requests):
-        for text, wanted in zip(all_texts, requests):
-            for r in wanted:
-                yield (r["anchor"], r["content"], r["copies"],
-                       text[r["start"]:r["start"] + r["passages"] + length - 1])
-
-    parts = map_rows(texts.join(per_text, ["doc", "size"]).select("text", "asked"),
-                     "anchor long, content long, copies long, part binary", cut, block=64)
-    spans = parts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _sort_by_anchor(length), "content long, first int, end int")
+    meeting = stored(meeting_stretches(all_stretches, length, group_bytes), "repeated-anchors")
+    parts = cut_stretches(texts, meeting.where("not large"), length)
+    spans = stored(parts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+        _sort_by_anchor(length), "content long, first int, end int"), "repeated-passages")
+    large = meeting.where("large")
+    if not large.isEmpty():
+        spans = spans.union(stored(count_passages(cut_stretches(texts, large, length), length),
+                                   "repeated-passages"))
     covered = all_stretches.select("content", "doc", "size", "start").join(
-        stored(spans, "repeated-passages"), "content").groupBy("doc", "size").agg(F.collect_list(
+        spans, "content").groupBy("doc", "size").agg(F.collect_list(
             F.struct((F.col("start") + F.col("first")).alias("first"),
                      (F.col("start") + F.col("end") + length - 1).alias("end"))).alias("spans"))
 

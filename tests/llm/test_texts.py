@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from adlytics.llm.configurations import fill_bins
 from adlytics.llm.lattice import Lattice, score_texts
 from adlytics.llm.mixing import mix_sources
 from adlytics.llm.packing import pack_documents
-from adlytics.llm.repeats import remove_repeats
+from adlytics.llm.repeats import BUCKET_BITS, find_stretches, meeting_stretches, remove_repeats
 from adlytics.llm.secret_scan import KINDS, find_secrets, remove_secrets
 from adlytics.llm.simhash import group_near_duplicates
 from adlytics.llm.sketches import fingerprint_edits
@@ -81,8 +82,6 @@ def test_packing_keeps_every_token_without_gaps(docs):
 
 
 def test_bins_hold_every_item():
-    import numpy as np
-
     counts = np.random.default_rng(3).integers(0, 40, 64)
     fillings = fill_bins(counts, rounds=100)
     held = Counter()
@@ -93,9 +92,8 @@ def test_bins_hold_every_item():
     assert held == {i + 1: n for i, n in enumerate(counts.tolist()) if n}
 
 
-def test_repeated_passages_equal_brute_force(docs):
-    length = 200
-    texts = [(i, (t or "").encode()) for i, t, *_ in _rows()]
+def _without_repeats(rows, length=200):
+    texts = [(i, (t or "").encode()) for i, t, *_ in rows]
     seen = Counter(t[k:k + length] for _, t in texts for k in range(len(t) - length + 1))
     want = Counter()
     for i, text in texts:
@@ -106,8 +104,36 @@ def test_repeated_passages_equal_brute_force(docs):
         kept = bytes(b for k, b in enumerate(text) if k not in covered)
         runs = sum(k - 1 not in covered for k in covered)
         want[i, len(covered), runs, hashlib.sha256(kept).hexdigest()] += 1
+    return want
+
+
+def test_repeated_passages_equal_brute_force(docs):
     got = remove_repeats(docs).collect()
-    assert Counter((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in got) == want
+    assert Counter((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in got
+                   ) == _without_repeats(_rows())
+
+
+def test_a_common_line_is_not_sorted_in_one_task(spark):
+    rng = random.Random(8)
+    line = _words(rng, 30)[:150]
+    texts = [_words(rng, 40) + line + _words(rng, 40) for _ in range(60)]
+    texts += [texts[3][100:] + "x", "y" + texts[4][:-90], texts[5], "a" * 700]
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    read = df.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("doc"),
+                     F.octet_length("text").alias("size"))
+    # No anchor counts as common, as in a corpus so large that the line is a small share of it.
+    found = find_stretches(read, 200, np.zeros(1 << BUCKET_BITS, dtype=bool))
+    meeting = meeting_stretches(found, 200, 4000).collect()
+    sizes = Counter()
+    for r in meeting:
+        sizes[r.anchor, r.large] += r.passages + 199
+    assert max(n for (_, large), n in sizes.items() if not large) <= 4000
+    assert any(large for _, large in sizes)
+    for most in (0, 2000):
+        got = remove_repeats(df, group_bytes=most).collect()
+        assert Counter((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in got
+                       ) == _without_repeats(rows)
 
 
 def test_near_duplicates_equal_all_pairs(docs):
