@@ -20,6 +20,14 @@ HEX = r"[0-9a-f]{32,}"
 LONG_STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 
+# Encodings by their symbols, from the fewest: how many there are, and which begins the upper half
+# in code order.  Strings that fit none count as base 64.
+ENCODINGS = [("^[0-9a-fA-F]+$", 16, "8"), ("^[A-Z2-7]+$", 32, "K"), ("^[0-9a-z]+$", 36, "i"),
+             ("^[0-9A-Z]+$", 36, "I")]
+BASE_64 = 64, "a"
+# Hexadecimal in groups, as in a UUID.  Digits alone are more likely a date or a phone number.
+GROUPED_HEX = "^(?=.*[a-fA-F])[0-9a-fA-F]+(-[0-9a-fA-F]+)+$"
+
 # Lengths from which strings form a class of their own: longer strings give the tests more to
 # go by, so each class has its own threshold.
 LENGTH_CLASSES = [20, 28, 40, 64]
@@ -58,17 +66,33 @@ def upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.070566 * z * z * z))
 
 
-def randomness(string: Column) -> Column:
-    """Probability that random symbols would look as ordered as ``string`` does.
+def encoding(string: Column) -> Column:
+    """The ``symbols`` of ``string``, the size of their ``alphabet`` and its ``middle``.
 
-    The encoding is inferred from the symbols: hexadecimal, base 32 or base 64.  Three tests
-    are combined: chi-squared for an even use of the alphabet, the number of runs above and
-    below the middle, and the correlation of each symbol with the next.
+    Inferred are hexadecimal (hyphens between groups are left out), base 32, digits with letters
+    of one case, and base 64.
+    """
+    grouped = string.rlike(GROUPED_HEX)
+    size, middle = (F.lit(value) for value in (float(BASE_64[0]), ord(BASE_64[1])))
+    for pattern, n, first in reversed(ENCODINGS):
+        fits = string.rlike(pattern) | grouped if n == 16 else string.rlike(pattern)
+        size = F.when(fits, float(n)).otherwise(size)
+        middle = F.when(fits, ord(first)).otherwise(middle)
+    return F.struct(
+        F.when(grouped, F.replace(string, F.lit("-"), F.lit(""))).otherwise(string).alias("symbols"),
+        size.alias("alphabet"), middle.alias("middle"))
+
+
+def randomness(code: Column) -> Column:
+    """Probability that random symbols would look as ordered as those of ``code`` do.
+
+    ``code`` is an ``encoding``.  Three tests are combined: chi-squared for an even use of the
+    alphabet, the number of runs above and below the middle, and the correlation of each symbol
+    with the next.
     """
+    string, alphabet = code["symbols"], code["alphabet"]
     codes = F.transform(F.split(string, ""), lambda c: F.ascii(c).cast("double"))
     n = F.length(string).cast("double")
-    hexadecimal = string.rlike("^[0-9a-fA-F]+$")
-    alphabet = F.when(hexadecimal, 16.0).when(string.rlike("^[A-Z2-7]+$"), 32.0).otherwise(64.0)
 
     def total(values: Column) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
@@ -78,8 +102,7 @@ def randomness(string: Column) -> Column:
     free = alphabet - 1
     uneven = (used * alphabet / n - n - free) / F.sqrt(2 * free * (n - 1) / n)
 
-    middle = F.when(hexadecimal, ord("8")).otherwise(ord("a"))
-    high = F.transform(codes, lambda c: (c >= middle).cast("double"))
+    high = F.transform(codes, lambda c: (c >= code["middle"]).cast("double"))
     above = total(high)
     pairs = F.slice(high, F.lit(2), F.size(high) - 1)
     runs = 1 + total(F.zip_with(F.slice(high, F.lit(1), F.size(high) - 1), pairs,
@@ -133,10 +156,12 @@ def _tested(known: Column, long: Column) -> Column:
     """Other long strings with their length class and the evidence that they are ordinary."""
     other = F.filter(long, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"])
                                                & (s["start"] < k["end"])))
-    return F.transform(other, lambda s: F.struct(
+    # The encoding is a field of its own so that it is inferred once a string, not once a symbol.
+    coded = F.transform(other, lambda s: s.withField("code", encoding(s["match"])))
+    return F.transform(coded, lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
         _length_class(s["end"] - s["start"]).alias("class"),
-        F.least(F.lit(EVIDENCE_STEPS), F.floor(-10 * F.log10(randomness(s["match"])))).cast("int")
+        F.least(F.lit(EVIDENCE_STEPS), F.floor(-10 * F.log10(randomness(s["code"])))).cast("int")
         .alias("evidence")))
 
 
