@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections import Counter
@@ -21,6 +22,10 @@ from adlytics.llm.configurations import Filling, fill_bins
 # Chunks whose ids a Python worker remembers; beyond that it starts anew.
 REMEMBERED_CHUNKS = 800_000
 ID_BYTES = 4
+# Where a text can be cut without changing its ids: at a space between other characters than white
+# space of any kind.  The second finds texts where that is not every space.
+CUT = re.compile(r"(?<=\S) (?=\S)")
+WIDE_SPACE = re.compile(r" \s|\s ")
 
 
 class ChunkIds(dict):
@@ -35,10 +40,10 @@ class ChunkIds(dict):
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Ids of each text.
 
-        A space starts a unit unless more white space follows it, so texts without double
-        spaces fall into chunks that can be encoded on their own, each chunk once.
+        A space starts a unit unless it is part of wider white space, so texts fall into chunks
+        that can be encoded on their own, each chunk once.
         """
-        split = [[text] if "  " in text else _chunks(text) for text in texts]
+        split = [_chunks(text) for text in texts]
         new = list(set().union(*split).difference(self))
         for chunk, found in zip(new, self._tokenizer.encode_batch_fast(
                 new, add_special_tokens=False)):
@@ -48,7 +53,7 @@ class ChunkIds(dict):
 
 
 def _chunks(text: str) -> list[str]:
-    first, *rest = text.split(" ")
+    first, *rest = CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
     return [first, *(" " + chunk for chunk in rest)]
 
 
