@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,34 +71,40 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 50, k: int = 5, scale
     rows of another id.  Components count as ``floor(scale * x)``.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.
 
-    Vectors that are null, hold null or non-finite components, have no id or differ in length
-    from the longest take no part.  Of repeated ids, each row is a candidate and the smallest
+    Vectors are compared with those of their own length.  Those that are null or empty, hold null
+    or non-finite components or have no id take no part.  Of repeated ids, each row is a candidate and the smallest
     vector is the query.
 
     Queries travel in blocks of bounded size; each task keeps ``k`` results per query.
     """
     whole = F.transform(vector_col, lambda x: F.floor(scale * x.cast("double")))
-    rows = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~F.exists(
+    rows = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & ~F.exists(
         vector_col, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))))
     rows = stored(rows.select(F.col(id_col).cast("long").alias("id"), whole.alias("vector")),
                   "vectors")
-    width = rows.agg(F.max(F.size("vector"))).first()[0]
-    rows = rows.where(F.size("vector") == F.lit(width))
     asked = rows.where(F.col("id") % query_every == 0).groupBy("id").agg(
         F.min("vector").alias("vector"))
     blocks = -(-asked.count() // QUERY_BLOCK)
     found = vectors.sparkSession.createDataFrame([], RESULT)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        found = found.union(rows.mapInArrow(_search(
-            np.array([row[0] for row in part], dtype=np.int64),
-            np.array([row[1] for row in part], dtype=np.float64), k), RESULT))
+        found = found.union(rows.mapInArrow(_search(_by_length(part), k), RESULT))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
+def _by_length(asked: list[tuple]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of the queries of each length."""
+    groups: dict[int, list[tuple]] = {}
+    for row in asked:
+        groups.setdefault(len(row[1]), []).append(row)
+    return {length: (np.array([row[0] for row in group], dtype=np.int64),
+                     np.array([row[1] for row in group], dtype=np.float64))
+            for length, group in groups.items()}
+
+
+def _search(asked: dict[int, tuple[np.ndarray, np.ndarray]], k: int):
     schema = arrow_schema(RESULT)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,16 +112,21 @@ def _search(query_ids: np.ndarray, queries: np.ndarray, k: int):
         for batch in batches:
             for start in range(0, batch.num_rows, VECTOR_BLOCK):
                 part = batch.slice(start, VECTOR_BLOCK)
-                ids = part.column(0).to_numpy()
-                vectors = part.column(1).flatten().to_numpy().reshape(len(ids), -1).astype(float)
-                # One more than k, as a query may find itself; equal scores beyond are kept too.
-                for q, v in block_candidates(queries, vectors, k + 1):
-                    other = query_ids[q] != ids[v]
-                    q, v = q[other], v[other]
-                    scores = np.einsum("ij,ij->i", queries[q], vectors[v]).astype(np.int64)
-                    new = [np.concatenate(pair) for pair in zip(kept, (query_ids[q], ids[v], scores))]
-                    top = best(*new, k)
-                    kept = [column[top] for column in new]
+                lengths = pc.list_value_length(part.column(1))
+                for length in asked.keys() & set(lengths.unique().to_pylist()):
+                    query_ids, queries = asked[length]
+                    own = part.filter(pc.equal(lengths, length))
+                    ids = own.column(0).to_numpy()
+                    vectors = own.column(1).flatten().to_numpy().reshape(-1, length).astype(float)
+                    # One more than k, as a query may find itself; equal scores beyond are kept too.
+                    for q, v in block_candidates(queries, vectors, k + 1):
+                        other = query_ids[q] != ids[v]
+                        q, v = q[other], v[other]
+                        scores = np.einsum("ij,ij->i", queries[q], vectors[v]).astype(np.int64)
+                        new = [np.concatenate(pair)
+                               for pair in zip(kept, (query_ids[q], ids[v], scores))]
+                        top = best(*new, k)
+                        kept = [column[top] for column in new]
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in kept], schema=schema)
 
     return run

@@ -22,5 +22,13 @@ def test_best_vectors_equal_brute_force(spark):
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found} == want
 
 
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(i, [float(i), 1.0], "") for i in range(8)]
+    rows += [(100, [1.0] * 5, ""), (101, [2.0] * 5, ""), (150, [9.0] * 7, ""), (200, [], "")]
+    found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), k=2, scale=1).collect()
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found} == {
+        (0, 1, 1, 1), (0, 2, 2, 1), (100, 1, 101, 10)}
+
+
 def test_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
