@@ -75,7 +75,8 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 50, k: int = 5, scale
     or non-finite components or have no id take no part.  Of repeated ids, each row is a candidate and the smallest
     vector is the query.
 
-    Queries travel in blocks of bounded size; each task keeps ``k`` results per query.
+    Queries travel in blocks of bounded size, and a block's results are written before the next
+    is read, so the driver holds one block at a time.  Each task keeps ``k`` results per query.
     """
     whole = F.transform(vector_col, lambda x: F.floor(scale * x.cast("double")))
     rows = vectors.where(F.col(id_col).isNotNull() & (F.size(vector_col) > 0) & ~F.exists(
@@ -88,7 +89,7 @@ def nearest_vectors(vectors: DataFrame, query_every: int = 50, k: int = 5, scale
     found = vectors.sparkSession.createDataFrame([], RESULT)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        found = found.union(rows.mapInArrow(_search(_by_length(part), k), RESULT))
+        found = found.union(stored(rows.mapInArrow(_search(_by_length(part), k), RESULT), "nearest"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

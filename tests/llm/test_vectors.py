@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from adlytics.llm import vector_search
 from adlytics.llm.vector_search import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, rank string"
@@ -30,5 +31,15 @@ def test_vectors_meet_those_of_their_length(spark):
         (0, 1, 1, 1), (0, 2, 2, 1), (100, 1, 101, 10)}
 
 
+def test_the_result_holds_no_queries(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 2)
+    rows = [(i, [float(i), 1.0], "") for i in range(300)]
+    found = nearest_vectors(spark.createDataFrame(rows, SCHEMA), k=1, scale=1)
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    assert {(r.query_id, r.vec_id) for r in found.collect()} == {
+        (0, 1), *((i, 299) for i in range(50, 300, 50))}
+
+
 def test_no_vectors(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
