@@ -197,7 +197,8 @@ def score_texts(docs: DataFrame, vocabulary_file: str, learn_from: Column,
             whole = math.log((1 - new) * count / total) if count else -math.inf
             top = max(spelled, whole)
             score = top + math.log(math.exp(spelled - top) + math.exp(whole - top))
-            yield (_key(word), word if count >= FREQUENT_SHARE * total else None, count > 0,
+            often = count > 0 and count >= FREQUENT_SHARE * total
+            yield (_key(word), word if often else None, count > 0,
                    math.log10(count + smoothing) - below, score / math.log(10))
 
     scored = stored(map_rows(words, "key long, word binary, known boolean, base double, "

@@ -223,6 +223,13 @@ def test_text_scores(docs):
         assert r.score < 0 and r.n_known <= r.n_tokens
 
 
+def test_no_word_is_known_without_learned_texts(docs):
+    rows = score_texts(docs, FILES["piece_bpe_32k.model"], F.lit(False)).collect()
+    assert len(rows) == len(_rows())
+    assert {(r.n_known, r.train_tokens) for r in rows} == {(0, 0)}
+    assert all(r.score < 0 for r in rows)
+
+
 def test_toxicity_separates_held_out_texts(spark, docs):
     rng = random.Random(2)
     insults = ["zorkhead", "blarfer", "grumbo"]  # invented words stand for abuse
