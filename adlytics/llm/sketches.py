@@ -15,25 +15,37 @@ from adlytics.llm.shingles import shingle_hashes
 
 # Range buckets per shuffle partition when documents are put in order.
 BUCKETS_PER_PARTITION = 8
+# Hashes that a sketch keeps at least, if the text has as many.
+LEAST_HASHES = 100
 
 
 def sketch(text: bytes, fraction: float = 0.25, width: int = 5) -> np.ndarray:
     """The distinct hashes of ``text``'s word shingles that lie below ``fraction`` of their range.
 
-    The smallest hash is always kept, so only a text without words has an empty sketch.  The
-    sketch of several texts together is the union of theirs.
+    At least the ``LEAST_HASHES`` smallest are kept, so short texts are held in full.  The hashes
+    below ``fraction`` of several texts together are the union of theirs.
     """
     hashes = np.unique(shingle_hashes(text, width))
-    return hashes[:max(1, int(np.searchsorted(hashes, np.uint64(fraction * 2.0**64))))]
+    return hashes[:max(LEAST_HASHES, int(np.searchsorted(hashes, np.uint64(fraction * 2.0**64))))]
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of the smaller text's shingles that the larger one holds as well.
 
+    Sketches are compared as far as both are complete.  That makes the share exact between texts
+    of fewer than ``LEAST_HASHES`` shingles; otherwise its standard error is at most
+    ``0.5 / sqrt(n)`` for ``n`` compared hashes of the smaller text.  Of a short text beside a long
+    one only about the long one's fraction is compared: with 20 shingles the error is up to 0.22,
+    and a text with no hash in that range counts as not contained.
+
     Two texts without words are alike; one without words is unlike any other.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
+    ends = [hashes[-1] for hashes in (a, b) if len(hashes) >= LEAST_HASHES]
+    if ends:
+        a, b = (hashes[:max(1, int(np.searchsorted(hashes, min(ends), side="right")))]
+                for hashes in (a, b))
     return len(np.intersect1d(a, b, assume_unique=True)) / min(len(a), len(b))
 
 
