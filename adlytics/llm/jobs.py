@@ -7,16 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlytics.llm.contamination import find_contamination
 from adlytics.llm.lattice import score_texts
 from adlytics.llm.mixing import mix_sources
 from adlytics.llm.packing import pack_documents
 from adlytics.llm.repeats import remove_repeats
+from adlytics.llm.resampling import draw_like_target
 from adlytics.llm.secret_scan import KINDS, find_secrets, spans_text
 from adlytics.llm.simhash import group_near_duplicates
 from adlytics.llm.sketches import fingerprint_edits
 from adlytics.llm.token_counts import count_tokens
 from adlytics.llm.toxicity import score_toxicity
 from adlytics.llm.vector_search import nearest_vectors
+from adlytics.llm.whitening import whiten
 
 # Documents scored at least this high count as toxic.
 TOXIC_FROM = 0.3
@@ -95,3 +98,29 @@ def text_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that occur elsewhere."""
     return remove_repeats(documents(spark, source_dir)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on the eight axes of their largest variance; one row per vector and axis."""
+    found = whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+    axes = F.explode(F.arrays_zip(F.sequence(F.lit(1), F.size("whitened")).alias("component"),
+                                  "whitened", "explained")).alias("axis")
+    return found.withColumn("axis", axes).select(
+        "vec_id", "axis.component", "n", F.expr("try_cast(deviation as long)").alias("deviation"),
+        "axis.whitened", "axis.explained", "identity_error")
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for words that are frequent in the benchmark."""
+    return draw_like_target(documents(spark, source_dir),
+                            spark.read.parquet(f"{source_dir}/benchmark.parquet"), longest=1)
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents hold ten words in a row of a benchmark item, and how many words that hits."""
+    found = find_contamination(documents(spark, source_dir),
+                               spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
