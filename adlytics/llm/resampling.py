@@ -111,8 +111,10 @@ def draw_like_target(docs: DataFrame, target: DataFrame, percent: int = 10, leas
             found = ngram_crcs(words, longest) % buckets
             yield key, len(words), len(found), int(gains[found].sum())
 
-    weighed = map_rows(docs.select(F.col(id_col).alias("id"), text_bytes(text_col)),
-                       f"id {id_type}, n_words long, n_features long, weight long", rows)
+    # Stored, as sorting by ranges reads its input twice.
+    weighed = stored(map_rows(docs.select(F.col(id_col).alias("id"), text_bytes(text_col)),
+                              f"id {id_type}, n_words long, n_features long, weight long", rows),
+                     "weighed")
     drawn_by = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(drawn_by, 1, 8), 16, 10).cast("double") + 0.5) / F.lit(2.0**32)
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
