@@ -1,12 +1,13 @@
 """Incremental maintenance of date-partitioned Parquet tables.
 
 ``merge_upsert`` gives a plain Parquet table keyed-merge semantics: matching keys
-are replaced, new keys inserted, nothing deleted.  Only the partitions that the
-batch writes to, plus the partitions holding older versions of its keys (a
-replay can move a key to a later day), are rewritten:
+are replaced, new keys inserted, nothing deleted.  An index beside the target,
+``<target>.keys``, tells which batch rows are stored already and where older versions
+of the others are (a replay can move a key to a later day).  Only partitions that gain,
+lose or change a row are read and rewritten:
 
 1. the new content of those partitions (old rows minus replaced keys, plus the
-   batch) is written to a folder beside the target, ``<target>.merges/<run>``;
+   changed batch rows) is written to a folder beside the target, ``<target>.merges/<run>``;
 2. the list of touched partitions is written there, which makes the run pending;
 3. the new content is written over the target with dynamic partition overwrite,
    so untouched partitions are left as they are, and touched partitions without
@@ -25,13 +26,16 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlytics.operators.key_index import (
+    NULL_PARTITION, in_partitions, place, stored_keys, with_hashes)
 from adlytics.operators.writes import (
-    balanced, delete_own_path, folder_names, partition_values, read_table, read_text, write_text)
+    balanced, delete_own_path, folder_names, partition_values, read_table, read_text, write_and_read,
+    write_text)
+
 
 class MergeKeyConflict(ValueError):
     """A batch holds the same merge key more than once."""
@@ -101,7 +105,7 @@ def assert_unique_keys(batch: DataFrame, key: str) -> None:
 
 def _partition_text(value) -> str:
     if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
+        return NULL_PARTITION
     return value.isoformat() if hasattr(value, "isoformat") else str(value)
 
 
@@ -111,50 +115,66 @@ def _partition_dir(root: str, column: str, value) -> str:
 
 def merge_upsert(spark: SparkSession, target_path: str, batch: DataFrame, key: str,
                  partition_col: str, schema: T.StructType | None = None,
-                 newer_col: str | None = None, keys_unique: bool = False,
-                 persist_batch: bool = False) -> dict:
+                 newer_col: str | None = None, keys_unique: bool = False) -> dict:
     """Merge ``batch`` into the partitioned table at ``target_path`` on ``key``.
 
     ``schema`` fixes the table's columns; batch columns beyond it are ignored.
     With ``newer_col``, a batch row replaces a stored row only when its value of
     that column is greater (an older or equal copy leaves the stored row).
     ``keys_unique`` skips the repeated-key check for batches whose key is unique
-    by construction (one row per key after keep-latest).  ``persist_batch`` keeps
-    the batch cached (memory, spilling to disk) for the merge, so its lineage is
-    computed once instead of once per step; it pays off when the batch's lineage is
-    costly relative to the cache overhead.  Returns the number of touched partitions.
+    by construction (one row per key after keep-latest).  Returns the number of touched
+    partitions and whether the table was created.
+
+    The batch is computed once and stored for the length of the merge.  Rows equal to the
+    stored ones are left out, so merging a batch again touches nothing.
     """
-    schema = schema or batch.schema
-    cols = [f.name for f in schema.fields]
+    names = (schema or batch.schema).names
     finish_pending(spark, target_path)
-    target = read_table(spark, target_path, schema)
-    created = target is None
-
-    batch = batch.select(*cols)
-    if newer_col is not None and not created:
-        stored = target.select(key, F.col(newer_col).alias("__stored"))
-        batch = (batch.join(stored, key, "left")
-                 .where(F.col("__stored").isNull() | (F.col(newer_col) > F.col("__stored")))
-                 .drop("__stored"))
-    if persist_batch:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    run = f"{target_path}.merges/{uuid.uuid4().hex}-batch"
     try:
+        batch = write_and_read(with_hashes(batch.select(*names), key), f"{run}/rows")
         if not keys_unique:
             assert_unique_keys(batch, key)
-
-        content, partitions_of = batch, batch.select(partition_col)
-        if not created:
-            batch_keys = batch.select(key)
-            partitions_of = partitions_of.union(
-                target.join(batch_keys, key, "left_semi").select(partition_col))
-        touched = [r[0] for r in partitions_of.distinct().collect()]
-        if not touched:
-            return {"partitions": 0, "created": created}
-        if not created:
-            content = target.where(F.col(partition_col).isin(touched)).join(
-                batch_keys, key, "left_anti").unionByName(batch)
-        replace_partitions(spark, target_path, content.select(*cols), partition_col, touched)
+        target = read_table(spark, target_path, schema or T.StructType(batch.schema.fields[:len(names)]))
+        if target is None:
+            changes, content = batch.withColumn("places", F.array(place(partition_col))), batch
+        else:
+            index = stored_keys(spark, target, f"{target_path}.keys", key, partition_col)
+            changes = _changed_rows(batch, index, partition_col)
+            if newer_col is not None:
+                changes = _newer_rows(changes, target, key, partition_col, newer_col)
+            changes = write_and_read(changes, f"{run}/changes")
+            content = changes
+        touched = _all_places(changes)
+        if touched and target is not None:
+            content = target.where(in_partitions(partition_col, touched)).join(
+                changes.select(key), key, "left_anti").select(*names).unionByName(changes.select(*names))
+        if touched:
+            replace_partitions(spark, target_path, content.select(*names), partition_col, touched)
     finally:
-        if persist_batch:
-            batch.unpersist()
-    return {"partitions": len(touched), "created": created}
+        delete_own_path(spark, run)
+    return {"partitions": len(touched), "created": target is None}
+
+
+def _changed_rows(batch: DataFrame, index: DataFrame, partition_col: str) -> DataFrame:
+    """Batch rows that are not stored as they are, with the ``places`` to rewrite for each."""
+    held = index.join(batch.select("key_hash"), "key_hash", "left_semi").groupBy("key_hash").agg(
+        F.count("*").alias("copies"), F.min("row_hash").alias("held_hash"),
+        F.collect_set(place(partition_col)).alias("held_in"))
+    same = (F.col("copies") == 1) & (F.col("held_hash") == F.col("row_hash"))
+    return batch.join(held, "key_hash", "left").where(~F.coalesce(same, F.lit(False))).select(
+        *batch.columns, F.array_union(F.array(place(partition_col)), F.coalesce(
+            "held_in", F.array().cast("array<string>"))).alias("places"))
+
+
+def _newer_rows(changes: DataFrame, target: DataFrame, key: str, partition_col: str,
+                newer_col: str) -> DataFrame:
+    """Rows whose ``newer_col`` is greater than that of the stored row, or which have none."""
+    stored = target.where(in_partitions(partition_col, _all_places(changes))).groupBy(key).agg(
+        F.max(newer_col).alias("__stored"))
+    return changes.join(stored, key, "left").where(
+        F.col("__stored").isNull() | (F.col(newer_col) > F.col("__stored"))).drop("__stored")
+
+
+def _all_places(changes: DataFrame) -> list[str]:
+    return [row[0] for row in changes.select(F.explode("places")).distinct().collect()]

@@ -120,7 +120,7 @@ def stream_latest_events(spark: SparkSession, landing_dir: str, table_path: str,
 
 
 def read_latest_events(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*staging.STG_EVENT_COLUMNS)
+    return read_state(spark, table_path, _empty_stg(spark)).select(*staging.STG_EVENT_COLUMNS)
 
 
 # Keyed fact state -------------------------------------------------------------
