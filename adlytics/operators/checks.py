@@ -3,19 +3,20 @@
 Each check describes the rows that violate it; no violation means a pass.
 
 * Row checks (not null, accepted values, expressions) are predicates over one
-  table.  All row checks of a table are evaluated in a single scan: one
-  aggregate of ``count_if`` columns for the counts, or, when audit tables are
-  kept, one write of the failing rows tagged with the checks they fail,
+  table.  A job that writes the table counts their failures while it writes
+  (``row_check_metrics``).  Otherwise all row checks of a table are evaluated in a
+  single scan: one aggregate of ``count_if`` columns for the counts, or, when audit
+  tables are kept, one write of the failing rows tagged with the checks they fail,
   partitioned by check name.
 * Set checks (uniqueness, composite uniqueness, relationships) need a shuffle.
   They aggregate to one row per value before comparing, and a relationship check
   anti-joins the child's *distinct* values to the parent's, then fetches the
-  orphan rows with a semi join, so the child table itself is not shuffled.
+  orphan rows with a salted semi join, so a value of many rows is spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -26,6 +27,9 @@ from pyspark.sql import types as T
 ERROR = "error"
 WARN = "warn"
 
+# Tasks over which the rows of one value are spread when orphans are fetched.
+SALTS = 16
+
 
 @dataclass
 class Check:
@@ -102,8 +106,10 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, field_name: str) -
     """Child rows whose non-null ``column`` matches no parent ``field_name`` value."""
     values = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
     parents = parent.select(F.col(field_name).alias(column)).where(F.col(column).isNotNull()).distinct()
-    missing = values.join(parents, column, "left_anti").select(column)
-    return child.join(missing, column, "left_semi")
+    missing = values.join(parents, column, "left_anti").select(column, F.explode(
+        F.lit(list(range(SALTS))).cast("array<long>")).alias("__salt"))
+    salted = child.withColumn("__salt", F.monotonically_increasing_id() % SALTS)
+    return salted.join(missing, [column, "__salt"], "left_semi").select(*child.columns)
 
 
 def relationship(table: str, child_fn: Callable[[], DataFrame], column: str,
@@ -130,6 +136,15 @@ def _status(severity: Column, failures: Column) -> Column:
             .otherwise(F.lit("fail")))
 
 
+def row_check_metrics(checks: Sequence[Check]) -> dict[str, dict[str, Column]]:
+    """By table, an aggregate for each row check that counts its failures."""
+    metrics: dict[str, dict[str, Column]] = {}
+    for check in checks:
+        if check.is_row_check:
+            metrics.setdefault(check.table, {})[check.name] = F.count_if(check.predicate)
+    return metrics
+
+
 def _row_check_counts(df: DataFrame, checks: list[Check]) -> DataFrame:
     counts = df.agg(*[F.count_if(c.predicate).alias(f"c{i}") for i, c in enumerate(checks)])
     stack = ", ".join(f"'{c.name}', c{i}" for i, c in enumerate(checks))
@@ -145,9 +160,13 @@ def _audit_row_checks(df: DataFrame, checks: list[Check], path: str) -> None:
 
 
 def evaluate(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], checks: list[Check],
-             audit_root: str | None = None, parallel_jobs: int = 4) -> DataFrame:
+             audit_root: str | None = None, counted: Mapping[str, Mapping[str, int]] = {},
+             parallel_jobs: int = 4) -> DataFrame:
     """Evaluate ``checks``; return table_name, check_name, severity, failures, status.
 
+    ``counted`` holds, by table, the failures of row checks that were counted while the table
+    was written.  Such a table is read again only for audit rows of checks that failed.
+
     With ``audit_root`` the failing rows of every check are written below it
     (row checks of a table share one folder, partitioned by check name) and the
     counts are read back from those audit tables, so each source is scanned once.
@@ -175,7 +194,15 @@ def evaluate(spark: SparkSession, tables: dict[str, Callable[[], DataFrame]], ch
 
     for table, row_checks in by_table.items():
         df = tables[table]()
-        if audit_root:
+        if table in counted:
+            failures = [(table, c.name, counted[table][c.name]) for c in row_checks]
+            failed = [c for c in row_checks if counted[table][c.name]]
+            if audit_root and failed:
+                writes.append(lambda df=df, failed=failed, path=f"{audit_root}/{table}__row_checks":
+                              _audit_row_checks(df, failed, path))
+            parts.append(lambda failures=failures: spark.createDataFrame(
+                failures, "table_name string, check_name string, failures long"))
+        elif audit_root:
             path = f"{audit_root}/{table}__row_checks"
             writes.append(lambda df=df, row_checks=row_checks, path=path:
                           _audit_row_checks(df, row_checks, path))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -18,18 +18,24 @@ def balanced(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", partition_by)
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None,
+                metrics: dict[str, Column] | None = None) -> dict[str, int]:
     """Replace the table at ``path`` with ``df`` (a full refresh).
 
     A partitioned table is rewritten as a whole: partitions that the new content
-    lacks are removed too.
+    lacks are removed too.  Returns the aggregates ``metrics`` of the written rows; they are
+    taken in the tasks that write, so rows of repeated tasks count once.
     """
     if partition_by:
         df = balanced(df, partition_by)
+    observation = Observation()
+    if metrics:
+        df = df.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    return observation.get if metrics else {}
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,8 +162,21 @@ def full_check_list(wh: Warehouse) -> list[ck.Check]:
     return out
 
 
-def raw_event_checks(spark: SparkSession, wh: Warehouse, audit_root: str | None) -> DataFrame:
-    res = ck.evaluate(spark, _tables(wh), raw_event_check_list(wh), audit_root)
+def checked_tables(checks: Sequence[ck.Check]) -> set[str]:
+    """Tables that ``checks`` read, apart from the raw ones."""
+    names = {c.table for c in checks} | {c.meta["parent"] for c in checks if "parent" in c.meta}
+    return {name for name in names if not name.startswith("raw_")}
+
+
+def _store_and_check(spark: SparkSession, wh: Warehouse, checks: list[ck.Check], root: str) -> DataFrame:
+    """Evaluate ``checks`` on tables written once under ``root``, beside the failing rows."""
+    paths = {name: f"{root}/_tables/{name}" for name in {"stg_events", *checked_tables(checks)}}
+    counted = wh.store(paths, ck.row_check_metrics(checks))
+    return ck.evaluate(spark, _tables(wh), checks, root, counted)
+
+
+def raw_event_checks(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
+    res = _store_and_check(spark, wh, raw_event_check_list(wh), root)
     return res.select("check_name", "failures", "status")
 
 
@@ -172,9 +185,9 @@ def catalog_checks(spark: SparkSession, wh: Warehouse, audit_root: str | None) -
     return res.select("check_name", "severity", "failures", "status")
 
 
-def orphan_references(spark: SparkSession, wh: Warehouse, audit_root: str | None) -> DataFrame:
+def orphan_references(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
     checks = orphan_check_list(wh)
-    res = ck.evaluate(spark, _tables(wh), checks, audit_root)
+    res = _store_and_check(spark, wh, checks, root)
     cols = spark.createDataFrame([(c.name, c.table, c.meta["column"]) for c in checks],
                                  "check_name string, fact_table string, column_name string")
     return (res.join(cols, "check_name")
@@ -182,12 +195,13 @@ def orphan_references(spark: SparkSession, wh: Warehouse, audit_root: str | None
             .orderBy("fact_table", "column_name"))
 
 
-def quality_report(spark: SparkSession, wh: Warehouse, audit_root: str | None) -> DataFrame:
-    return ck.evaluate(spark, _tables(wh), full_check_list(wh), audit_root)
+def quality_report(spark: SparkSession, wh: Warehouse, root: str) -> DataFrame:
+    """Every declared check; each table is derived once and written under ``root``."""
+    return _store_and_check(spark, wh, full_check_list(wh), root)
 
 
 def table_checks(spark: SparkSession, wh: Warehouse, names: Sequence[str],
-                 audit_root: str | None) -> DataFrame:
-    """Every declared check of the tables ``names``."""
+                 audit_root: str | None, counted: Mapping[str, Mapping[str, int]] = {}) -> DataFrame:
+    """Every declared check of the tables ``names`` (and of the raw ones, if named)."""
     checks = [c for c in full_check_list(wh) if c.table in names]
-    return ck.evaluate(spark, _tables(wh), checks, audit_root)
+    return ck.evaluate(spark, _tables(wh), checks, audit_root, counted)

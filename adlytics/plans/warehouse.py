@@ -10,10 +10,14 @@ through the whole chain down to the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adlytics.operators.writes import write_table
 from adlytics.plans import dimensions, facts, intermediate, staging
 from adlytics.sources.readers import RawTables, load_raw
 
@@ -22,6 +26,15 @@ STAR_TABLES = [
     "fact_tagloads", "fact_mounts", "fact_impressions", "fact_clicks",
 ]
 
+# All tables, each layer derived from those before.
+LAYERS = [
+    ["stg_events", "stg_products", "stg_campaigns"],
+    ["int_impressions", "int_mounts", "int_product_clicks", "int_articles", "int_devices",
+     "int_publishers"],
+    ["dim_publishers", "dim_devices", "dim_products", "dim_campaigns", "dim_dates", *facts.FACT_DATES],
+    ["dim_articles"],
+]
+
 
 class Warehouse:
     """Lazily built staging, intermediate and star tables over raw inputs."""
@@ -46,16 +59,28 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def stage_events(self, path: str) -> Warehouse:
-        """Write the staged events once to ``path`` and build every later table from it.
+    def store(self, paths: Mapping[str, str], metrics: Mapping[str, Mapping[str, Column]] = {},
+              parallel_jobs: int = 4) -> dict[str, dict[str, int]]:
+        """Write the tables named in ``paths``, and build every later table from the written ones.
 
-        Jobs that derive many tables (the full build, the quality suite) would
-        otherwise re-read and re-flatten the nested raw feed once per table; the
-        written table also cuts the lineage back to the raw files.
+        Jobs that need many tables would otherwise derive the lower ones from the raw feed again
+        for each; a written table also cuts the lineage back to the raw files.  Returns each
+        table's ``rows`` and its aggregates in ``metrics``, taken during the write.  Up to
+        ``parallel_jobs`` tables of a layer are written at once.
         """
-        from adlytics.operators.writes import write_and_read
-        self.__dict__["stg_events"] = write_and_read(self.stg_events, path)
-        return self
+        def write(name: str) -> tuple[str, dict[str, int]]:
+            table = self.table(name)
+            found = write_table(table, paths[name], facts.FACT_DATES.get(name),
+                                {"rows": F.count("*"), **metrics.get(name, {})})
+            self.__dict__[name] = self.spark.read.schema(table.schema).parquet(
+                paths[name]).select(*table.columns)
+            return name, found
+
+        found: dict[str, dict[str, int]] = {}
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            for layer in LAYERS:
+                found.update(pool.map(write, [name for name in layer if name in paths]))
+        return found
 
     # staging
     @cached_property
@@ -140,5 +165,4 @@ class Warehouse:
     @cached_property
     def current_campaigns(self) -> DataFrame:
         """Campaign versions flagged current (a brand may have several)."""
-        from pyspark.sql import functions as F
         return self.dim_campaigns.where(F.col("current_record"))
