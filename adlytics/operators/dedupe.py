@@ -11,7 +11,7 @@ remaining values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +19,26 @@ from pyspark.sql import functions as F
 _PICK = "__pick"
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], agg) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column], agg,
+          columns: Collection[str] | None = None) -> DataFrame:
     keys = list(keys)
-    payload = [c for c in df.columns if c not in keys]
+    payload = [c for c in df.columns if c not in keys and (columns is None or c in columns)]
     ordered = [o.alias(f"__o{i}") for i, o in enumerate(order)]
     packed = F.struct(*ordered, *[F.col(f"`{c}`") for c in payload])
     picked = df.groupBy(*keys).agg(agg(packed).alias(_PICK))
     return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"{_PICK}.`{c}`").alias(c)
-                           for c in df.columns])
+                           for c in df.columns if c in keys or c in payload])
 
 
-def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per ``keys``: the greatest by ``order`` (compared left to right)."""
+def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                columns: Collection[str] | None = None) -> DataFrame:
+    """One row per ``keys``: the greatest by ``order`` (compared left to right).
+
+    With ``columns``, the result has only these and the keys, and only they are shuffled; rows
+    that tie on ``order`` are then told apart by these columns alone.
+    """
     cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    return _pick(df, keys, cols, F.max)
+    return _pick(df, keys, cols, F.max, columns)
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -31,14 +31,14 @@ def _distinct(column: str, bound: float) -> Column:
 
 def approx_reach(wh: Warehouse) -> DataFrame:
     """Estimated distinct devices shown a product (within 2%)."""
-    return wh.fact_impressions.agg(
+    return wh.columns("fact_impressions", "device_id").agg(
         _distinct("device_id", REACH_ERROR)
         .alias("unique_users_estimate"))
 
 
 def approx_reach_by_publisher(wh: Warehouse) -> DataFrame:
     """Estimated distinct devices (within 3%) and exact impressions per publisher."""
-    return (wh.fact_impressions.groupBy("publisher_id")
+    return (wh.columns("fact_impressions", "publisher_id", "device_id").groupBy("publisher_id")
             .agg(_distinct("device_id", PUBLISHER_REACH_ERROR)
                  .alias("devices_estimate"),
                  F.count("*").alias("impressions")))
@@ -46,7 +46,7 @@ def approx_reach_by_publisher(wh: Warehouse) -> DataFrame:
 
 def approx_article_views(wh: Warehouse) -> DataFrame:
     """Estimated distinct page views (within 5%) and exact tag loads per article key."""
-    return (wh.fact_tagloads.groupBy("article_key")
+    return (wh.columns("fact_tagloads", "article_key", "page_view_id").groupBy("article_key")
             .agg(_distinct("page_view_id", ARTICLE_VIEWS_ERROR)
                  .alias("page_views_estimate"),
                  F.count("*").alias("tagloads")))
@@ -55,7 +55,8 @@ def approx_article_views(wh: Warehouse) -> DataFrame:
 def approx_price_quantiles(wh: Warehouse) -> DataFrame:
     """Median and 90th percentile of shown prices per brand (rank error under 1%)."""
     q = F.percentile_approx("price_at_impression", [0.5, 0.9], QUANTILE_ACCURACY)
-    return (wh.fact_impressions.where(F.col("price_at_impression").isNotNull())
+    return (wh.columns("fact_impressions", "brand_id", "price_at_impression").where(
+            F.col("price_at_impression").isNotNull())
             .groupBy("brand_id")
             .agg(F.count("*").alias("shown"), q.alias("q"))
             .select("brand_id", "shown", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))

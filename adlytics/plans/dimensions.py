@@ -40,6 +40,24 @@ def dim_articles(int_articles: DataFrame, publishers: DataFrame) -> DataFrame:
     )
 
 
+def seen_articles(int_articles: DataFrame, publishers: DataFrame, stg: DataFrame) -> DataFrame:
+    """Rows of the article dimension whose publisher sent an event for that URL.
+
+    No fact refers to any other.  The dimension also pairs every URL without a known domain with
+    every publisher without one; here such pairs are never made.
+    """
+    pairs = stg.where(F.col("url").isNotNull()).select("url", "publisher_id").distinct()
+    pubs = publishers.select(F.lower("publisher_domain").alias("pub_domain"),
+                             F.col("publisher_id").alias("pub_id"))
+    found = int_articles.join(pairs, "url").join(
+        pubs, (F.lower("domain") == F.col("pub_domain")) & (F.col("publisher_id") == F.col("pub_id")))
+    return found.select(
+        article_key("url", "publisher_id").alias("article_key"),
+        "url", "domain", "section", "sub_section", "article_title", "publisher_id",
+        "first_seen", "last_seen",
+    )
+
+
 def dim_devices(int_devices: DataFrame) -> DataFrame:
     return int_devices.where(F.col("device_id").isNotNull())
 

@@ -1,11 +1,15 @@
 """Facts of the star schema.
 
 Each fact carries ``article_key``, the identity of (url, publisher) shared with
-the article dimension, and drops the URL itself.
+the article dimension, and drops the URL itself.  A job that needs few columns of a
+fact names them; the shuffle that keeps the latest copy of each event then moves only
+what these are made from.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +32,50 @@ FACT_DATES = {
     "fact_clicks": "click_date",
 }
 
-TAGLOAD_COLUMNS = ["event_id", "event_created_at", "event_date", "publisher_id", "device_id",
-                   "page_view_id", "article_key"]
+FACT_COLUMNS = {
+    "fact_tagloads": ["event_id", "event_created_at", "event_date", "publisher_id", "device_id",
+                      "page_view_id", "article_key"],
+    "fact_mounts": ["mount_key", "mount_date", "mount_timestamp", "event_id", "page_view_id",
+                    "publisher_id", "device_id", "article_key", "image_id", "mount_index",
+                    "visibility_category"],
+    "fact_impressions": ["impression_key", "impression_timestamp", "impression_date", "event_id",
+                         "product_id", "brand_id", "publisher_id", "device_id", "article_key",
+                         "page_view_id", "price_at_impression"],
+    "fact_clicks": ["product_click_key", "click_date", "click_timestamp", "event_id", "page_view_id",
+                    "click_id", "image_id", "product_id", "brand_id", "publisher_id", "device_id",
+                    "article_key", "price_at_click"],
+}
+
+
+def visibility_category(index) -> F.Column:
+    """Slot visibility from the mount index; a null index is ``Low``."""
+    i = F.col(index) if isinstance(index, str) else index
+    return (F.when(i <= 1, F.lit("Better"))
+            .when(i <= 3, F.lit("High Visibility"))
+            .when(i <= 10, F.lit("Medium Visibility"))
+            .otherwise(F.lit("Low")))
+
+
+# Fact columns that are worked out from others, and what they are worked out from.
+DERIVED = {
+    "article_key": (["url", "publisher_id"], article_key),
+    "mount_key": (["event_id", "image_id", "mount_index"],
+                  lambda: identity_key("event_id", "image_id", "mount_index")),
+    "visibility_category": (["mount_index"], lambda: visibility_category("mount_index")),
+    "impression_key": (["event_id", "product_id"], lambda: identity_key("event_id", "product_id")),
+    "product_click_key": (["event_id", "click_id", "product_id"],
+                          lambda: identity_key("event_id", "click_id", "product_id")),
+}
+
+
+def inputs_of(columns: Sequence[str]) -> set[str]:
+    """Columns of the unnested events that the fact ``columns`` are made from."""
+    return {source for name in columns for source in (DERIVED[name][0] if name in DERIVED else [name])}
+
+
+def _fact(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*(DERIVED[name][1]().alias(name) if name in DERIVED else name
+                         for name in columns))
 
 
 def tagload_candidates(stg: DataFrame, include_mounts: bool = True) -> DataFrame:
@@ -40,47 +86,28 @@ def tagload_candidates(stg: DataFrame, include_mounts: bool = True) -> DataFrame
         "page_view_id", "url", F.lower("event_name").alias("kind"))
 
 
-def fact_tagloads_from(candidates: DataFrame) -> DataFrame:
-    latest = keep_latest(candidates.drop("kind"), ["event_id"], ["event_created_at"])
-    return latest.select(*TAGLOAD_COLUMNS[:-1], article_key().alias("article_key"))
+def fact_tagloads_from(candidates: DataFrame,
+                       columns: Sequence[str] = FACT_COLUMNS["fact_tagloads"]) -> DataFrame:
+    return _fact(keep_latest(candidates.drop("kind"), ["event_id"], ["event_created_at"],
+                             inputs_of(columns)), columns)
 
 
-def fact_tagloads(stg: DataFrame, include_mounts: bool = True) -> DataFrame:
+def fact_tagloads(stg: DataFrame, include_mounts: bool = True,
+                  columns: Sequence[str] = FACT_COLUMNS["fact_tagloads"]) -> DataFrame:
     """Latest row per event id among tag-load (and mounts) events."""
-    return fact_tagloads_from(tagload_candidates(stg, include_mounts))
-
-
-def visibility_category(index) -> F.Column:
-    """Slot visibility from the mount index; a null index is ``Low``."""
-    i = F.col(index) if isinstance(index, str) else index
-    return (F.when(i <= 1, F.lit("Better"))
-            .when(i <= 3, F.lit("High Visibility"))
-            .when(i <= 10, F.lit("Medium Visibility"))
-            .otherwise(F.lit("Low")))
+    return fact_tagloads_from(tagload_candidates(stg, include_mounts), columns)
 
 
-def fact_mounts(int_mounts: DataFrame) -> DataFrame:
-    return int_mounts.select(
-        identity_key("event_id", "image_id", "mount_index").alias("mount_key"),
-        "mount_date", "mount_timestamp", "event_id", "page_view_id", "publisher_id", "device_id",
-        article_key().alias("article_key"), "image_id", "mount_index",
-        visibility_category("mount_index").alias("visibility_category"),
-    )
+def fact_mounts(int_mounts: DataFrame,
+                columns: Sequence[str] = FACT_COLUMNS["fact_mounts"]) -> DataFrame:
+    return _fact(int_mounts, columns)
 
 
-def fact_impressions(int_impressions: DataFrame) -> DataFrame:
-    return int_impressions.select(
-        identity_key("event_id", "product_id").alias("impression_key"),
-        "impression_timestamp", "impression_date", "event_id", "product_id", "brand_id",
-        "publisher_id", "device_id", article_key().alias("article_key"), "page_view_id",
-        "price_at_impression",
-    )
+def fact_impressions(int_impressions: DataFrame,
+                     columns: Sequence[str] = FACT_COLUMNS["fact_impressions"]) -> DataFrame:
+    return _fact(int_impressions, columns)
 
 
-def fact_clicks(int_clicks: DataFrame) -> DataFrame:
-    return int_clicks.select(
-        identity_key("event_id", "click_id", "product_id").alias("product_click_key"),
-        "click_date", "click_timestamp", "event_id", "page_view_id", "click_id", "image_id",
-        "product_id", "brand_id", "publisher_id", "device_id", article_key().alias("article_key"),
-        "price_at_click",
-    )
+def fact_clicks(int_clicks: DataFrame,
+                columns: Sequence[str] = FACT_COLUMNS["fact_clicks"]) -> DataFrame:
+    return _fact(int_clicks, columns)

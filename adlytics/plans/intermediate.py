@@ -9,6 +9,8 @@ expensive string work runs once per distinct URL or agent.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ def events_named(stg: DataFrame, *names: str) -> DataFrame:
     return stg.where(F.lower("event_name").isin(*names))
 
 
-def int_impressions(stg: DataFrame) -> DataFrame:
+def int_impressions(stg: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """One row per (event, product shown), the latest copy of the event.
 
     Product fields come from the list element.  Among copies, the latest time
-    wins, then the greatest device id.
+    wins, then the greatest device id.  ``columns`` limits what is carried beside the keys.
     """
     shown = (events_named(stg, "productimpressions")
              .select("event_id", "publisher_id", "device_id", "url", "page_view_id",
@@ -45,14 +47,17 @@ def int_impressions(stg: DataFrame) -> DataFrame:
                  F.col("p.product_url").alias("product_url"),
                  F.col("p.product_image_url").alias("product_image_url"),
              ))
-    return keep_latest(shown, ["event_id", "product_id"], ["impression_timestamp", "device_id"])
+    return keep_latest(shown, ["event_id", "product_id"], ["impression_timestamp", "device_id"],
+                       columns)
 
 
-def int_mounts(stg: DataFrame, keep_raw_index: bool = False) -> DataFrame:
+def int_mounts(stg: DataFrame, keep_raw_index: bool = False,
+               columns: Collection[str] | None = None) -> DataFrame:
     """One row per (event, image, raw slot index), the latest copy.
 
     The index is parsed only after deduplication, so two unparseable raw values of
     one image stay separate rows.  ``keep_raw_index`` also returns the raw text.
+    ``columns`` limits what is carried beside the keys.
     """
     mounted = (events_named(stg, "mounts")
                .select("event_id", "publisher_id", "device_id", "page_view_id", "domain", "url",
@@ -65,17 +70,19 @@ def int_mounts(stg: DataFrame, keep_raw_index: bool = False) -> DataFrame:
                    F.col("m.image_id").alias("image_id"),
                    F.col("m.mount_index").alias("raw_index"),
                ))
-    latest = keep_latest(mounted, ["event_id", "image_id", "raw_index"], ["mount_timestamp"])
+    latest = keep_latest(mounted, ["event_id", "image_id", "raw_index"], ["mount_timestamp"], columns)
     return latest.select(
-        "event_id", "publisher_id", "device_id", "page_view_id", "domain", "url",
-        "mount_timestamp", "mount_date", "image_id",
+        *(c for c in latest.columns if c not in ("image_id", "raw_index")), "image_id",
         parse_integer("raw_index").alias("mount_index"),
         *(["raw_index"] if keep_raw_index else []),
     )
 
 
-def int_product_clicks(stg: DataFrame) -> DataFrame:
-    """One row per (event, click, product): latest time, then greatest page view."""
+def int_product_clicks(stg: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """One row per (event, click, product): latest time, then greatest page view.
+
+    ``columns`` limits what is carried beside the keys.
+    """
     clicks = (events_named(stg, "productclick")
               .where(F.col("click_id").isNotNull() & F.col("product_id").isNotNull())
               .select(
@@ -88,7 +95,7 @@ def int_product_clicks(stg: DataFrame) -> DataFrame:
                   "product_url",
               ))
     return keep_latest(clicks, ["event_id", "click_id", "product_id"],
-                       ["event_created_at", "page_view_id"])
+                       ["event_created_at", "page_view_id"], columns)
 
 
 def int_articles(stg: DataFrame, normalize_urls: bool = False) -> DataFrame:

@@ -43,8 +43,8 @@ def _ratio(num, den, places: int | None = None):
 
 def top_articles(wh: Warehouse, n: int = 5) -> DataFrame:
     """Top ``n`` articles per domain by distinct page views with a tag load."""
-    views = wh.fact_tagloads.select("article_key", "page_view_id").distinct()
-    articles = wh.dim_articles.select("article_key", "domain", "article_title")
+    views = wh.columns("fact_tagloads", "article_key", "page_view_id").distinct()
+    articles = wh.seen_articles.select("article_key", "domain", "article_title")
     counted = (views.join(articles, "article_key")
                .groupBy("domain", "article_title")
                .agg(F.countDistinct("page_view_id").alias("traffic_count")))
@@ -56,8 +56,10 @@ def top_articles(wh: Warehouse, n: int = 5) -> DataFrame:
 
 def _fact_counts_per_article(wh: Warehouse, by_day: bool = False) -> DataFrame:
     """Mounts and tag loads per article key (and day), one shuffle for both facts."""
-    m = wh.fact_mounts.select("article_key", F.col("mount_date").alias("day"), F.lit(1).alias("is_mount"))
-    t = wh.fact_tagloads.select("article_key", F.col("event_date").alias("day"), F.lit(0).alias("is_mount"))
+    m = wh.columns("fact_mounts", "article_key", "mount_date").select(
+            "article_key", F.col("mount_date").alias("day"), F.lit(1).alias("is_mount"))
+    t = wh.columns("fact_tagloads", "article_key", "event_date").select(
+            "article_key", F.col("event_date").alias("day"), F.lit(0).alias("is_mount"))
     keys = ["article_key", "day"] if by_day else ["article_key"]
     return (m.unionByName(t).groupBy(*keys)
             .agg(F.sum("is_mount").alias("mounts"),
@@ -71,7 +73,7 @@ def _rate_frame(grouped: DataFrame) -> DataFrame:
 def mount_rate(wh: Warehouse) -> DataFrame:
     """Mounts per tag load per article domain, over facts that match an article."""
     counts = _fact_counts_per_article(wh)
-    joined = counts.join(wh.dim_articles.select("article_key", "domain"), "article_key")
+    joined = counts.join(wh.seen_articles.select("article_key", "domain"), "article_key")
     g = (joined.groupBy("domain")
          .agg(F.sum("mounts").cast("bigint").alias("total_mounts"),
               F.sum("tagloads").cast("bigint").alias("total_tagloads"))
@@ -82,7 +84,7 @@ def mount_rate(wh: Warehouse) -> DataFrame:
 def mount_rate_with_unmatched(wh: Warehouse) -> DataFrame:
     """Mount rate per domain; facts without an article count under a null domain."""
     counts = _fact_counts_per_article(wh)
-    joined = counts.join(wh.dim_articles.select("article_key", "domain"), "article_key", "left")
+    joined = counts.join(wh.seen_articles.select("article_key", "domain"), "article_key", "left")
     g = (joined.groupBy("domain")
          .agg(F.sum("mounts").cast("bigint").alias("total_mounts"),
               F.sum("tagloads").cast("bigint").alias("total_tagloads"))
@@ -93,7 +95,7 @@ def mount_rate_with_unmatched(wh: Warehouse) -> DataFrame:
 def daily_mount_rate(wh: Warehouse) -> DataFrame:
     """Mounts per tag load for each article domain and fact day."""
     counts = _fact_counts_per_article(wh, by_day=True)
-    joined = counts.join(wh.dim_articles.select("article_key", "domain"), "article_key")
+    joined = counts.join(wh.seen_articles.select("article_key", "domain"), "article_key")
     g = (joined.groupBy("domain", "day")
          .agg(F.sum("mounts").cast("bigint").alias("total_mounts"),
               F.sum("tagloads").cast("bigint").alias("total_tagloads")))
@@ -102,8 +104,9 @@ def daily_mount_rate(wh: Warehouse) -> DataFrame:
 
 def section_traffic(wh: Warehouse) -> DataFrame:
     """Distinct page views, articles and tag loads per domain, section and sub-section."""
-    per_view = wh.fact_tagloads.groupBy("article_key", "page_view_id").agg(F.count("*").alias("n"))
-    articles = wh.dim_articles.select("article_key", "domain", "section", "sub_section")
+    per_view = wh.columns("fact_tagloads", "article_key", "page_view_id").groupBy(
+            "article_key", "page_view_id").agg(F.count("*").alias("n"))
+    articles = wh.seen_articles.select("article_key", "domain", "section", "sub_section")
     return (per_view.join(articles, "article_key")
             .groupBy("domain", "section", "sub_section")
             .agg(F.countDistinct("page_view_id").alias("page_views"),
@@ -113,7 +116,8 @@ def section_traffic(wh: Warehouse) -> DataFrame:
 
 def article_daily_traffic(wh: Warehouse) -> DataFrame:
     """Tag loads, distinct page views and devices per article and day."""
-    return (wh.fact_tagloads.groupBy("article_key", "event_date")
+    return (wh.columns("fact_tagloads", "article_key", "event_date", "page_view_id", "device_id").groupBy(
+            "article_key", "event_date")
             .agg(F.count("*").alias("tagloads"),
                  F.countDistinct("page_view_id").alias("page_views"),
                  F.countDistinct("device_id").alias("devices")))
@@ -121,7 +125,7 @@ def article_daily_traffic(wh: Warehouse) -> DataFrame:
 
 def hourly_traffic(wh: Warehouse) -> DataFrame:
     """Tag loads, page views and devices by weekday (Sunday = 1) and UTC hour."""
-    t = wh.fact_tagloads
+    t = wh.columns("fact_tagloads", "event_created_at", "page_view_id", "device_id")
     return (t.groupBy(F.dayofweek("event_created_at").cast("bigint").alias("day_of_week"),
                       F.hour("event_created_at").cast("bigint").alias("hour"))
             .agg(F.count("*").alias("tagloads"),
@@ -152,7 +156,8 @@ def _clicks_with_company(wh: Warehouse, clicks: DataFrame) -> DataFrame:
 
 def _top_clicked(wh: Warehouse, week: dt.date | None, n: int) -> DataFrame:
     dates = _dates(wh).where(F.col("week_beginning_date") == F.lit(week)).select("date_actual")
-    clicks = (wh.fact_clicks.join(dates, F.col("click_date") == F.col("date_actual"))
+    clicks = (wh.columns("fact_clicks", "click_date", "brand_id", "product_id").join(
+            dates, F.col("click_date") == F.col("date_actual"))
               .select("brand_id", "product_id"))
     grouped = (_clicks_with_company(wh, clicks)
                .groupBy("company_name", "product_name", "brand_id")
@@ -174,7 +179,7 @@ def top_clicked_products(wh: Warehouse, n: int = 3) -> DataFrame:
 def last_active_week(wh: Warehouse) -> dt.date | None:
     """The greatest calendar week that holds a click (one scalar aggregate)."""
     dates = _dates(wh).select("date_actual", "week_beginning_date")
-    row = (wh.fact_clicks.select("click_date")
+    row = (wh.columns("fact_clicks", "click_date")
            .join(dates, F.col("click_date") == F.col("date_actual"))
            .agg(F.max("week_beginning_date").alias("w")).first())
     return row["w"] if row else None
@@ -192,7 +197,8 @@ def top_clicked_products_active_week(wh: Warehouse, n: int = 3) -> DataFrame:
 def weekly_company_clicks(wh: Warehouse) -> DataFrame:
     """Clicks and distinct clicked product names per calendar week and company."""
     dates = _dates(wh).select("date_actual", "week_beginning_date")
-    clicks = (wh.fact_clicks.join(dates, F.col("click_date") == F.col("date_actual"))
+    clicks = (wh.columns("fact_clicks", "click_date", "brand_id", "product_id").join(
+            dates, F.col("click_date") == F.col("date_actual"))
               .groupBy("week_beginning_date", "brand_id", "product_id").agg(F.count("*").alias("n")))
     products = wh.dim_products.select("product_id", "product_name")
     camps = _current_campaigns(wh, "brand_id", "company_name")
@@ -206,7 +212,8 @@ def weekly_company_clicks(wh: Warehouse) -> DataFrame:
 
 def top_campaign_product(wh: Warehouse) -> DataFrame:
     """Most-shown catalogue product name per current campaign."""
-    per_product = (wh.fact_impressions.groupBy("brand_id", "product_id")
+    per_product = (wh.columns("fact_impressions", "brand_id", "product_id").groupBy(
+            "brand_id", "product_id")
                    .agg(F.count("product_id").alias("n")))
     camps = _current_campaigns(wh, "brand_id", "campaign_id", "campaign_name")
     products = wh.dim_products.select("product_id", "product_name")
@@ -224,9 +231,10 @@ def top_campaign_product(wh: Warehouse) -> DataFrame:
 
 def product_ctr(wh: Warehouse) -> DataFrame:
     """Impressions, clicks, devices shown and click-through rate per product id."""
-    imps = (wh.fact_impressions.groupBy("product_id")
+    imps = (wh.columns("fact_impressions", "product_id", "device_id").groupBy("product_id")
             .agg(F.count("*").alias("impressions"), F.countDistinct("device_id").alias("devices_shown")))
-    clicks = wh.fact_clicks.groupBy("product_id").agg(F.count("*").alias("clicks"))
+    clicks = wh.columns("fact_clicks", "product_id").groupBy(
+            "product_id").agg(F.count("*").alias("clicks"))
     joined = imps.join(clicks, "product_id", "full")
     return joined.select(
         "product_id",
@@ -238,11 +246,13 @@ def product_ctr(wh: Warehouse) -> DataFrame:
 
 def brand_daily_performance(wh: Warehouse) -> DataFrame:
     """Impressions, clicks, devices and clicked value per brand and day."""
-    imps = (wh.fact_impressions.groupBy("brand_id", F.col("impression_date").alias("day"))
+    imps = (wh.columns("fact_impressions", "brand_id", "impression_date", "device_id").groupBy(
+            "brand_id", F.col("impression_date").alias("day"))
             .agg(F.count("*").alias("impressions"), F.countDistinct("device_id").alias("devices"))
             .select("brand_id", "day", "impressions", F.lit(0).cast("bigint").alias("clicks"),
                     "devices", F.lit(None).cast("double").alias("clicked_value")))
-    clicks = (wh.fact_clicks.groupBy("brand_id", F.col("click_date").alias("day"))
+    clicks = (wh.columns("fact_clicks", "brand_id", "click_date", "price_at_click").groupBy(
+            "brand_id", F.col("click_date").alias("day"))
               .agg(F.count("*").alias("clicks"), F.sum("price_at_click").alias("clicked_value"))
               .select("brand_id", "day", F.lit(0).cast("bigint").alias("impressions"), "clicks",
                       F.lit(0).cast("bigint").alias("devices"), "clicked_value"))
@@ -256,8 +266,10 @@ def brand_daily_performance(wh: Warehouse) -> DataFrame:
 
 def campaign_billing(wh: Warehouse) -> DataFrame:
     """Estimated cost per current campaign from its billing type, rate and brand traffic."""
-    imps = wh.fact_impressions.groupBy("brand_id").agg(F.count("*").alias("impressions"))
-    clicks = wh.fact_clicks.groupBy("brand_id").agg(F.count("*").alias("clicks"))
+    imps = wh.columns("fact_impressions", "brand_id").groupBy(
+            "brand_id").agg(F.count("*").alias("impressions"))
+    clicks = wh.columns("fact_clicks", "brand_id").groupBy(
+            "brand_id").agg(F.count("*").alias("clicks"))
     camps = wh.current_campaigns.select("campaign_id", "campaign_name", "brand_id", "product_type",
                                         "cpc_rate", "cmp_rate")
     joined = camps.join(imps, "brand_id", "left").join(clicks, "brand_id", "left")
@@ -282,9 +294,11 @@ def campaign_version_billing(wh: Warehouse) -> DataFrame:
     versions = bounded_broadcast(
         wh.dim_campaigns.where("valid_from is not null").select(*span).distinct(),
         CAMPAIGN_BROADCAST_ROWS)
-    events = (wh.fact_impressions.select(F.col("brand_id").alias("brand"), F.lit(0).alias("click"),
+    events = (wh.columns("fact_impressions", "brand_id", "impression_timestamp").select(
+            F.col("brand_id").alias("brand"), F.lit(0).alias("click"),
                                          F.col("impression_timestamp").alias("at"))
-              .unionByName(wh.fact_clicks.select(F.col("brand_id").alias("brand"),
+              .unionByName(wh.columns("fact_clicks", "brand_id", "click_timestamp").select(
+                      F.col("brand_id").alias("brand"),
                                                  F.lit(1).alias("click"),
                                                  F.col("click_timestamp").alias("at"))))
     valid = ((F.col("brand") == F.col("brand_id")) & (F.col("at") >= F.col("valid_from"))
@@ -301,8 +315,8 @@ def campaign_version_billing(wh: Warehouse) -> DataFrame:
 def catalog_coverage(wh: Warehouse) -> DataFrame:
     """Per catalogue brand: products, how many were shown or clicked, and never shown."""
     catalogue = wh.dim_products.select("brand_id", "product_id").distinct()
-    shown = wh.fact_impressions.select("product_id").distinct().withColumn("is_shown", F.lit(1))
-    clicked = wh.fact_clicks.select("product_id").distinct().withColumn("is_clicked", F.lit(1))
+    shown = wh.columns("fact_impressions", "product_id").distinct().withColumn("is_shown", F.lit(1))
+    clicked = wh.columns("fact_clicks", "product_id").distinct().withColumn("is_clicked", F.lit(1))
     joined = catalogue.join(shown, "product_id", "left").join(clicked, "product_id", "left")
     g = joined.groupBy("brand_id").agg(
         F.countDistinct("product_id").alias("products"),
@@ -320,7 +334,8 @@ def price_drift(wh: Warehouse) -> DataFrame:
     effective = catalogue.select(
         "product_id",
         F.when(F.col("on_sale"), F.col("sale_price")).otherwise(F.col("price")).alias("effective_price"))
-    shown = (wh.fact_impressions.where(F.col("price_at_impression").isNotNull())
+    shown = (wh.columns("fact_impressions", "product_id", "price_at_impression").where(
+            F.col("price_at_impression").isNotNull())
              .groupBy("product_id", "price_at_impression").agg(F.count("*").alias("n")))
     joined = shown.join(effective, "product_id")
     differs = F.abs(F.col("price_at_impression") - F.col("effective_price")) > 0.005
@@ -337,25 +352,27 @@ def price_drift(wh: Warehouse) -> DataFrame:
 
 def reach(wh: Warehouse) -> DataFrame:
     """Exact number of distinct devices shown at least one product."""
-    return wh.fact_impressions.agg(F.countDistinct("device_id").alias("unique_users_advertised"))
+    return wh.columns("fact_impressions", "device_id").agg(
+            F.countDistinct("device_id").alias("unique_users_advertised"))
 
 
 def impressions_per_user(wh: Warehouse) -> DataFrame:
     """Impressions, distinct devices and their ratio."""
-    g = wh.fact_impressions.agg(F.count("*").alias("impressions"),
+    g = wh.columns("fact_impressions", "device_id").agg(F.count("*").alias("impressions"),
                                 F.countDistinct("device_id").alias("users"))
     return g.withColumn("impressions_per_user", _ratio("impressions", "users"))
 
 
 def reach_by_publisher(wh: Warehouse) -> DataFrame:
-    g = (wh.fact_impressions.groupBy("publisher_id")
+    g = (wh.columns("fact_impressions", "publisher_id", "device_id").groupBy("publisher_id")
          .agg(F.countDistinct("device_id").alias("devices"), F.count("*").alias("impressions")))
     return g.withColumn("impressions_per_device", _ratio("impressions", "devices"))
 
 
 def reach_by_campaign(wh: Warehouse) -> DataFrame:
     """Distinct devices and impressions per current campaign (through its brand)."""
-    per_device = wh.fact_impressions.groupBy("brand_id", "device_id").agg(F.count("*").alias("n"))
+    per_device = wh.columns("fact_impressions", "brand_id", "device_id").groupBy(
+            "brand_id", "device_id").agg(F.count("*").alias("n"))
     camps = _current_campaigns(wh, "brand_id", "campaign_id", "campaign_name")
     return (per_device.join(camps, "brand_id")
             .groupBy("campaign_id", "campaign_name")
@@ -369,7 +386,8 @@ def impressions_by_campaign_version(wh: Warehouse) -> DataFrame:
         wh.dim_campaigns.where(F.col("valid_from").isNotNull())
         .select("brand_id", "campaign_id", "campaign_name", "valid_from", "valid_to"),
         CAMPAIGN_BROADCAST_ROWS)
-    imps = wh.fact_impressions.select(F.col("brand_id").alias("imp_brand"), "impression_timestamp",
+    imps = wh.columns("fact_impressions", "brand_id", "impression_timestamp", "device_id").select(
+            F.col("brand_id").alias("imp_brand"), "impression_timestamp",
                                       "device_id")
     cond = ((F.col("imp_brand") == F.col("brand_id"))
             & (F.col("valid_from") <= F.col("impression_timestamp"))
@@ -381,7 +399,8 @@ def impressions_by_campaign_version(wh: Warehouse) -> DataFrame:
 
 def impression_frequency(wh: Warehouse) -> DataFrame:
     """How many devices received exactly n impressions, for each n."""
-    per_device = wh.fact_impressions.groupBy("device_id").agg(F.count("*").alias("n"))
+    per_device = wh.columns("fact_impressions", "device_id").groupBy(
+            "device_id").agg(F.count("*").alias("n"))
     return (per_device.groupBy(F.col("n").alias("impressions_per_device"))
             .agg(F.count("*").alias("devices")).orderBy("impressions_per_device"))
 
@@ -394,9 +413,10 @@ def click_attribution(wh: Warehouse) -> DataFrame:
     than impressions, so that side is small and the impressions are filtered
     before any shuffle of their own.
     """
-    clicks = wh.fact_clicks.select("click_date", "page_view_id", "product_id")
+    clicks = wh.columns("fact_clicks", "click_date", "page_view_id", "product_id")
     clicked = clicks.select("page_view_id", "product_id").distinct()
-    shown = (wh.fact_impressions.where(F.col("page_view_id") != "Unknown")
+    shown = (wh.columns("fact_impressions", "page_view_id", "product_id").where(
+            F.col("page_view_id") != "Unknown")
              .select("page_view_id", "product_id")
              .join(clicked, ["page_view_id", "product_id"], "left_semi")
              .distinct().withColumn("seen", F.lit(1)))
@@ -408,12 +428,13 @@ def click_attribution(wh: Warehouse) -> DataFrame:
 
 def publisher_daily_summary(wh: Warehouse) -> DataFrame:
     """Per publisher and day: rows of each fact and distinct devices over all four."""
-    def part(df, day, kind):
-        return df.select("publisher_id", F.col(day).alias("day"), "device_id", F.lit(kind).alias("kind"))
-    rows = (part(wh.fact_tagloads, "event_date", "t")
-            .unionByName(part(wh.fact_mounts, "mount_date", "m"))
-            .unionByName(part(wh.fact_impressions, "impression_date", "i"))
-            .unionByName(part(wh.fact_clicks, "click_date", "c")))
+    def part(fact, day, kind):
+        return wh.columns(fact, "publisher_id", day, "device_id").select(
+            "publisher_id", F.col(day).alias("day"), "device_id", F.lit(kind).alias("kind"))
+    rows = (part("fact_tagloads", "event_date", "t")
+            .unionByName(part("fact_mounts", "mount_date", "m"))
+            .unionByName(part("fact_impressions", "impression_date", "i"))
+            .unionByName(part("fact_clicks", "click_date", "c")))
     per_device = rows.groupBy("publisher_id", "day", "device_id").agg(
         *[F.count_if(F.col("kind") == k).alias(k) for k in ("t", "m", "i", "c")])
     return per_device.groupBy("publisher_id", "day").agg(
@@ -426,7 +447,8 @@ def publisher_daily_summary(wh: Warehouse) -> DataFrame:
 
 def visibility_mix(wh: Warehouse) -> DataFrame:
     """Mounted slots per publisher and visibility class, with the class's share."""
-    g = (wh.fact_mounts.groupBy("publisher_id", "visibility_category")
+    g = (wh.columns("fact_mounts", "publisher_id", "visibility_category", "page_view_id").groupBy(
+            "publisher_id", "visibility_category")
          .agg(F.count("*").alias("mounts"), F.countDistinct("page_view_id").alias("page_views")))
     total = F.sum("mounts").over(Window.partitionBy("publisher_id"))
     return g.withColumn("share", F.col("mounts") / total)

@@ -41,7 +41,7 @@ def device_per_id(wh: Warehouse) -> DataFrame:
 
 def article_per_key(wh: Warehouse) -> DataFrame:
     """One article row per key: latest last_seen, then smallest domain (nulls first)."""
-    d = wh.dim_articles.select("article_key", "domain", "section", "sub_section", "article_title",
+    d = wh.seen_articles.select("article_key", "domain", "section", "sub_section", "article_title",
                                "last_seen")
     return keep_first(d, ["article_key"], [newest_first("last_seen"), F.col("domain")]) \
         .drop("last_seen")
@@ -117,7 +117,8 @@ def device_mix(wh: Warehouse) -> DataFrame:
     Tag loads are reduced to counts per (device, page view) before the device
     classes are attached.
     """
-    per_view = wh.fact_tagloads.groupBy("device_id", "page_view_id").agg(F.count("*").alias("n"))
+    per_view = wh.columns("fact_tagloads", "device_id", "page_view_id").groupBy(
+            "device_id", "page_view_id").agg(F.count("*").alias("n"))
     classed = per_view.join(_stored(wh, device_per_id(wh)), "device_id", "left")
     return (classed.groupBy("device_type", "os_type", "browser_name")
             .agg(F.sum("n").cast("bigint").alias("tagloads"),
@@ -131,9 +132,10 @@ def bridge_tagloads_products(wh: Warehouse) -> DataFrame:
     Impressions are reduced to distinct (page view, product, brand) triples first;
     the unknown page view is left out, since it would link unrelated events.
     """
-    shown = (wh.fact_impressions.where(F.col("page_view_id") != "Unknown")
+    shown = (wh.columns("fact_impressions", "page_view_id", "product_id", "brand_id").where(
+            F.col("page_view_id") != "Unknown")
              .select("page_view_id", "product_id", "brand_id").distinct())
-    loads = wh.fact_tagloads.select("event_id", "event_date", "page_view_id")
+    loads = wh.columns("fact_tagloads", "event_id", "event_date", "page_view_id")
     return loads.join(shown, "page_view_id").select(
         "event_id", "event_date", "page_view_id", "product_id", "brand_id")
 
@@ -144,12 +146,14 @@ def bridge_mounts_campaigns(wh: Warehouse) -> DataFrame:
     Mounts are counted per article before the join, so the bridge multiplies
     article counts, not mount rows, by the brands shown on each article.
     """
-    pairs = (wh.fact_impressions.where(F.col("brand_id").isNotNull())
+    pairs = (wh.columns("fact_impressions", "article_key", "brand_id").where(
+            F.col("brand_id").isNotNull())
              .select("article_key", "brand_id").distinct())
     camps = bounded_broadcast(
         wh.current_campaigns.select("campaign_id", "campaign_name", "brand_id").distinct(),
         CAMPAIGN_BROADCAST_ROWS)
-    mounts = wh.fact_mounts.groupBy("article_key").agg(F.count("*").alias("n"))
+    mounts = wh.columns("fact_mounts", "article_key").groupBy(
+            "article_key").agg(F.count("*").alias("n"))
     return (pairs.join(camps, "brand_id").join(mounts, "article_key")
             .groupBy("campaign_id", "campaign_name", "brand_id")
             .agg(F.sum("n").cast("bigint").alias("mounts"),
@@ -163,19 +167,22 @@ def bridge_mounts_products(wh: Warehouse) -> DataFrame:
     counts its mounts once.  The unknown page view links nothing.
     """
     known = F.col("page_view_id") != "Unknown"
-    shown = wh.fact_impressions.where(known & F.col("product_id").isNotNull()).select(
+    shown = wh.columns("fact_impressions", "page_view_id", "product_id").where(
+            known & F.col("product_id").isNotNull()).select(
         "page_view_id", "product_id").distinct()
-    mounts = wh.fact_mounts.where(known).groupBy("page_view_id").agg(F.count("*").alias("n"))
+    mounts = wh.columns("fact_mounts", "page_view_id").where(
+            known).groupBy("page_view_id").agg(F.count("*").alias("n"))
     return shown.join(mounts, "page_view_id").groupBy("product_id").agg(
         F.sum("n").cast("bigint").alias("mounts"), F.count("*").alias("page_views"))
 
 
 def bridge_tagloads_campaigns(wh: Warehouse) -> DataFrame:
     """Tag loads linked to the current campaigns whose brand was shown in the same page view."""
-    shown = wh.fact_impressions.where(F.col("page_view_id") != "Unknown").select(
+    shown = wh.columns("fact_impressions", "page_view_id", "brand_id").where(
+            F.col("page_view_id") != "Unknown").select(
         "page_view_id", "brand_id").distinct()
     campaigns = bounded_broadcast(wh.current_campaigns.select("campaign_id", "brand_id").distinct(),
                                   CAMPAIGN_BROADCAST_ROWS)
-    loads = wh.fact_tagloads.select("event_id", "event_date", "page_view_id")
+    loads = wh.columns("fact_tagloads", "event_id", "event_date", "page_view_id")
     return loads.join(shown.join(campaigns, "brand_id"), "page_view_id").select(
         "event_id", "event_date", "page_view_id", "campaign_id", "brand_id")

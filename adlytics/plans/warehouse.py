@@ -36,6 +36,20 @@ LAYERS = [
 ]
 
 
+class GivenTables:
+    """Tables that exist already, as attributes; enough for a report that reads no others."""
+
+    def __init__(self, **tables: DataFrame):
+        self.__dict__.update(tables)
+
+    def columns(self, name: str, *columns: str) -> DataFrame:
+        return getattr(self, name).select(*columns)
+
+    @property
+    def seen_articles(self) -> DataFrame:
+        return self.dim_articles
+
+
 class Warehouse:
     """Lazily built staging, intermediate and star tables over raw inputs."""
 
@@ -51,6 +65,7 @@ class Warehouse:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.include_mounts = include_mounts
+        self.stored: set[str] = set()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, **kwargs) -> Warehouse:
@@ -59,6 +74,31 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def use_stored(self, name: str, table: DataFrame) -> None:
+        """Take ``name``, and what is built from it, from a written table from now on."""
+        self.__dict__[name] = table
+        self.stored.add(name)
+
+    def columns(self, fact: str, *columns: str) -> DataFrame:
+        """Some columns of a fact.  Unless it is stored, no others are carried while it is built."""
+        if fact in self.stored:
+            return self.table(fact).select(*columns)
+        needed, stg = facts.inputs_of(columns), self.stg_events
+        if fact == "fact_tagloads":
+            return facts.fact_tagloads(stg, self.include_mounts, columns)
+        if fact == "fact_mounts":
+            return facts.fact_mounts(intermediate.int_mounts(stg, columns=needed), columns)
+        if fact == "fact_impressions":
+            return facts.fact_impressions(intermediate.int_impressions(stg, needed), columns)
+        return facts.fact_clicks(intermediate.int_product_clicks(stg, needed), columns)
+
+    @cached_property
+    def seen_articles(self) -> DataFrame:
+        """The articles that facts can refer to, without the rest of the dimension if it is not stored."""
+        if "dim_articles" in self.stored:
+            return self.dim_articles
+        return dimensions.seen_articles(self.int_articles, self.dim_publishers, self.stg_events)
+
     def store(self, paths: Mapping[str, str], metrics: Mapping[str, Mapping[str, Column]] = {},
               parallel_jobs: int = 4) -> dict[str, dict[str, int]]:
         """Write the tables named in ``paths``, and build every later table from the written ones.
@@ -72,8 +112,8 @@ class Warehouse:
             table = self.table(name)
             found = write_table(table, paths[name], facts.FACT_DATES.get(name),
                                 {"rows": F.count("*"), **metrics.get(name, {})})
-            self.__dict__[name] = self.spark.read.schema(table.schema).parquet(
-                paths[name]).select(*table.columns)
+            self.use_stored(name, self.spark.read.schema(table.schema).parquet(
+                paths[name]).select(*table.columns))
             return name, found
 
         found: dict[str, dict[str, int]] = {}

@@ -21,8 +21,6 @@ that recomputation reads one row per fact key rather than raw events.
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +31,7 @@ from adlytics.operators.merge import merge_upsert
 from adlytics.operators.writes import read_table, write_table
 from adlytics.plans import facts, intermediate, reports, staging
 from adlytics.plans.dimensions import article_key
+from adlytics.plans.warehouse import GivenTables
 from adlytics.session import ensure_utc
 from adlytics.sources import schemas
 
@@ -152,7 +151,7 @@ def stream_reach(spark: SparkSession, landing_dir: str, state_root: str, checkpo
         s = batch.sparkSession
         _merge_impressions(s, staging.stg_events(batch), state_root)
         state = read_state(s, f"{state_root}/impressions", _impressions(_empty_stg(s)))
-        write_table(reports.reach(SimpleNamespace(fact_impressions=state)), f"{state_root}/reach")
+        write_table(reports.reach(GivenTables(fact_impressions=state)), f"{state_root}/reach")
 
     run_until_caught_up(event_stream(spark, landing_dir), handle, checkpoint_path)
 
@@ -190,7 +189,7 @@ def mount_rate_from_state(spark: SparkSession, state_root: str, companies: DataF
     p = publishers.select(F.lower("publisher_domain").alias("pub_domain"), "publisher_id")
     articles = (pairs.join(p, F.lower(F.col("domain")) == F.col("pub_domain"), "left")
                 .select(article_key("url", "publisher_id").alias("article_key"), "domain"))
-    view = SimpleNamespace(
+    view = GivenTables(
         fact_mounts=read_state(spark, f"{state_root}/mounts", _slots(empty)),
         fact_tagloads=read_state(spark, f"{state_root}/tagloads", facts.fact_tagloads(empty)),
         dim_articles=articles)

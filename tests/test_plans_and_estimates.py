@@ -1,11 +1,14 @@
 """Physical plans stay on built-in operators; estimates stay inside their error bounds."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from adlytics import jobs
-from adlytics.plans import approx
-from adlytics.plans.warehouse import Warehouse
+from adlytics.plans import approx, reports
+from adlytics.plans.warehouse import GivenTables, Warehouse
+from tests import handworked
 
 PLANNED = ["top_articles", "top_clicked_products", "top_campaign_product", "mount_rate", "reach",
            "star_join_impressions", "bridge_mounts_campaigns", "publisher_daily_summary",
@@ -65,3 +68,32 @@ def test_quantiles_within_rank_error(wh):
             lo = values[max(0, int(-(-(q - 0.01) * n // 1)) - 1)]
             hi = values[min(n - 1, int(-(-(q + 0.01) * n // 1)) - 1)]
             assert lo <= got <= hi
+
+
+def _kept_per_event(df) -> str:
+    """The aggregates that pick the latest copy of each event, before their shuffle."""
+    return "\n".join(line for line in _plan(df).split("\n") if "partial_max(struct(" in line)
+
+
+def test_reports_shuffle_only_columns_they_need(spark, sf0001):
+    wh = Warehouse.from_dir(spark, sf0001)
+    assert "product_name" in _kept_per_event(wh.int_impressions)
+    for report in (reports.reach, reports.impressions_per_user, reports.top_campaign_product):
+        kept = _kept_per_event(report(wh))
+        assert "device_id" in kept
+        assert not any(name in kept for name in ("product_name", "url", "page_view_id"))
+
+
+def test_articles_are_built_for_facts_only(spark):
+    """Made up: three publishers and three articles without a domain make nine dimension rows."""
+    when = dt.datetime(2025, 5, 20, 10, tzinfo=dt.timezone.utc)
+    rows = [handworked.event(f"e{i}", when, "TagLoaded", "d1", f"v{i}", f"/life/hair/title-{i}",
+                             publisher=i, domain=None) for i in range(3)]
+    wh = Warehouse(spark, handworked.raw_tables(spark, rows))
+    assert (wh.dim_articles.count(), wh.seen_articles.count()) == (9, 3)
+    by_dimension = GivenTables(fact_tagloads=wh.fact_tagloads, fact_mounts=wh.fact_mounts,
+                               dim_articles=wh.dim_articles)
+    for report in (reports.top_articles, reports.mount_rate, reports.mount_rate_with_unmatched,
+                   reports.section_traffic, reports.daily_mount_rate):
+        found = report(wh).collect()
+        assert found and found == report(by_dimension).collect()
