@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlytics.operators.writes import write_and_read
 from adlytics.plans import (
-    approx, build, incremental, journeys, monitoring, quality, refresh, repair, reports, snapshot,
-    star)
+    approx, build, incremental, journeys, monitoring, planning, quality, quarantine, refresh, repair,
+    reports, snapshot, star)
 from adlytics.plans.facts import FACT_DATES
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import scratch_path
@@ -102,6 +102,9 @@ section_traffic = _report(reports.section_traffic)
 article_daily_traffic = _report(reports.article_daily_traffic)
 hourly_traffic = _report(reports.hourly_traffic)
 weekly_company_clicks = _report(reports.weekly_company_clicks)
+slot_click_rate = _report(reports.slot_click_rate)
+related_products = _report(reports.related_products)
+reach_plan = _report(planning.reach_plan)
 
 # Page views, visits and click paths
 
@@ -153,10 +156,16 @@ orphan_references = _checked(quality.orphan_references, "orphan-references")
 quality_report = _checked(quality.quality_report, "quality-report")
 
 
+def quarantine_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the landed feed split into usable rows and rows set aside; rows per file and outcome."""
+    return quarantine.quarantine_feed(load_raw(spark, source_dir).events, scratch_path(spark, "feed"))
+
+
 # Builds, incremental loads and history; outputs go under the shared folder.
 
 
-def _build(spark: SparkSession, source_dir: str, root: str, **kwargs) -> DataFrame:
+def build_star(spark: SparkSession, source_dir: str, root: str, **kwargs) -> DataFrame:
+    """The whole star schema of ``source_dir``, written under ``root``; row counts per table."""
     return build.full_build(
         spark, table_path(source_dir, "events"), table_path(source_dir, "products"),
         table_path(source_dir, "campaigns"), table_path(source_dir, "companies"), root, **kwargs)
@@ -164,13 +173,13 @@ def _build(spark: SparkSession, source_dir: str, root: str, **kwargs) -> DataFra
 
 def full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, write and check the whole star schema; row counts per written table."""
-    return _build(spark, source_dir, scratch_path(spark, "full-build"))
+    return build_star(spark, source_dir, scratch_path(spark, "full-build"))
 
 
 def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the star schema, then five business reports from its tables, as one long table."""
     root = scratch_path(spark, "published")
-    _build(spark, source_dir, root, run_checks=False)
+    build_star(spark, source_dir, root, run_checks=False)
     stored = build.WrittenWarehouse(spark, load_raw(spark, source_dir), root)
     return write_and_read(refresh.dashboard_reports(stored), f"{root}/_reports")
 

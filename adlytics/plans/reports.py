@@ -452,3 +452,44 @@ def visibility_mix(wh: Warehouse) -> DataFrame:
          .agg(F.count("*").alias("mounts"), F.countDistinct("page_view_id").alias("page_views")))
     total = F.sum("mounts").over(Window.partitionBy("publisher_id"))
     return g.withColumn("share", F.col("mounts") / total)
+
+
+def slot_click_rate(wh: Warehouse) -> DataFrame:
+    """Mounted slots per visibility class, and how many showed an image that was clicked.
+
+    A slot counts once however often its image was clicked in the page view.  The unknown page
+    view and missing images match nothing.
+    """
+    slot = ["page_view_id", "image_id"]
+    clicked = wh.columns("fact_clicks", *slot).where(
+        (F.col("page_view_id") != "Unknown") & F.col("image_id").isNotNull()).distinct().withColumn(
+        "clicked", F.lit(1))
+    mounts = wh.columns("fact_mounts", "visibility_category", *slot).groupBy(
+        "visibility_category", *slot).agg(F.count("*").alias("n"))
+    return mounts.join(clicked, slot, "left").groupBy("visibility_category").agg(
+        F.sum("n").cast("bigint").alias("mounts"),
+        F.sum(F.col("n") * F.coalesce("clicked", F.lit(0))).cast("bigint").alias("clicked_mounts")
+    ).withColumn("click_rate", _ratio("clicked_mounts", "mounts"))
+
+
+# Device ids that stand for many devices.
+SHARED_DEVICES = ["Unknown", "00000000-0000-0000-0000-000000000000"]
+
+
+def related_products(wh: Warehouse, n: int = 5) -> DataFrame:
+    """For each clicked product, the ``n`` others that most of its devices clicked as well.
+
+    Each device counts a pair of products once, and a pair is counted in one direction only
+    before the counts are mirrored.
+    """
+    clicked = wh.columns("fact_clicks", "device_id", "product_id").where(
+        ~F.col("device_id").isin(*SHARED_DEVICES)).distinct()
+    other = clicked.withColumnRenamed("product_id", "related_product_id")
+    pairs = clicked.join(other, "device_id").where("product_id < related_product_id").groupBy(
+        "product_id", "related_product_id").agg(F.count("*").alias("common_devices"))
+    both = pairs.unionByName(pairs.select(
+        F.col("related_product_id").alias("product_id"), F.col("product_id").alias("related_product_id"),
+        "common_devices"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("common_devices"), "related_product_id")
+    return both.withColumn("position", F.row_number().over(order).cast("bigint")).where(
+        F.col("position") <= n).select("product_id", "position", "related_product_id", "common_devices")
