@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from adlytics.llm.common import map_rows, stored
 from adlytics.llm.configurations import Filling, fill_bins
 
-# Chunks whose ids a Python worker remembers; beyond that it starts anew.
-REMEMBERED_CHUNKS = 800_000
+# Memory that remembered chunks may take in a Python worker, about; beyond that it starts anew.
+REMEMBERED_BYTES = 200_000_000
+ENTRY_BYTES = 200
 ID_BYTES = 4
 # Where a text can be cut without changing its ids: at a space between other characters than white
 # space of any kind.  The second finds texts where that is not every space.
@@ -29,32 +30,44 @@ WIDE_SPACE = re.compile(r" \s|\s ")
 
 
 class ChunkIds(dict):
-    """Token ids, as little-endian 32-bit numbers, of chunks that start at a space."""
+    """Token ids, as little-endian 32-bit numbers, of text between two places where it can be cut.
+
+    A key stands for the space before it and the chunk; a text's first chunk, which has none before
+    it, has a space as a mark instead.
+    """
 
     def __init__(self, spec_text: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._tokenizer = Tokenizer.from_str(spec_text)
+        self._tokenizer, self._bytes = Tokenizer.from_str(spec_text), 0
 
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """Ids of each text.
+    def ids(self, text: str) -> bytes:
+        """Ids of a text.
 
-        A space starts a unit unless it is part of wider white space, so texts fall into chunks
+        A space starts a unit unless it is part of wider white space, so a text falls into chunks
         that can be encoded on their own, each chunk once.
         """
-        split = [_chunks(text) for text in texts]
-        new = list(set().union(*split).difference(self))
-        for chunk, found in zip(new, self._tokenizer.encode_batch_fast(
-                new, add_special_tokens=False)):
-            self[chunk] = array("I", found.ids).tobytes()
-        for chunks in split:
-            yield b"".join(map(self.__getitem__, chunks))
-
-
-def _chunks(text: str) -> list[str]:
-    first, *rest = CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
-    return [first, *(" " + chunk for chunk in rest)]
+        chunks = CUT.split(text) if WIDE_SPACE.search(text) else text.split(" ")
+        chunks[0] = " " + chunks[0]
+        known = list(map(self.get, chunks))
+        if None in known:
+            self._add({chunk for chunk, ids in zip(chunks, known) if ids is None})
+            known = map(self.__getitem__, chunks)
+        return b"".join(known)
+
+    def _add(self, chunks: set[str]) -> None:
+        encoded = self._tokenizer.encode_batch_fast(
+            [chunk[1:] if chunk[:1] == " " else " " + chunk for chunk in chunks],
+            add_special_tokens=False)
+        for chunk, found in zip(chunks, encoded):
+            self[chunk] = ids = array("I", found.ids).tobytes()
+            self._bytes += ENTRY_BYTES + 2 * len(chunk) + len(ids)
+
+    def forget_if_full(self) -> None:
+        if self._bytes > REMEMBERED_BYTES:
+            self.clear()
+            self._bytes = 0
 
 
 @lru_cache(maxsize=2)
@@ -76,10 +89,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
 
     def rows(ids, texts):
         known = chunk_ids(spec_text)
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-        for key, tokens in zip(ids, known.ids(texts)):
-            tokens += end
+        for key, text in zip(ids, texts):
+            known.forget_if_full()
+            tokens = known.ids(text) + end
             total = len(tokens) // ID_BYTES
             cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
             for piece, (start, stop) in enumerate(zip(cuts, cuts[1:])):
@@ -133,8 +145,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        order = places["length"].to_numpy() * 2.0**42 + places["first"].to_numpy()
-        row = places.iloc[np.searchsorted(order, length * 2.0**42 + number, side="right") - 1]
+        order = (places["length"].to_numpy() << 42) + places["first"].to_numpy()
+        row = places.iloc[np.searchsorted(order, (length.to_numpy() << 42) + number.to_numpy(),
+                                          side="right") - 1]
         nth = number.to_numpy() - row["first"].to_numpy()
         copies = row["copies"].to_numpy()
         return pd.DataFrame({
