@@ -20,7 +20,7 @@ from adlytics.llm.common import map_rows, stored
 from adlytics.llm.configurations import Filling, fill_bins
 
 # Memory that remembered chunks may take in a Python worker, about; beyond that it starts anew.
-REMEMBERED_BYTES = 200_000_000
+REMEMBERED_BYTES = 450_000_000
 ENTRY_BYTES = 200
 ID_BYTES = 4
 # Where a text can be cut without changing its ids: at a space between other characters than white
