@@ -5,13 +5,14 @@ strings in the passage, the one whose hash is smallest.  Consecutive passages mo
 their anchor, so a text falls into stretches of passages with one anchor each.  Stretches with
 the same anchor meet in one task, where all their suffixes are sorted; neighbours with a common
 prefix of ``length`` bytes are repeats.  Where too many distinct stretches share an anchor to be
-sorted in one task, their passages are counted by hash instead, spread over all tasks.
+sorted in one task, they are divided by more of their smallest anchors until groups are small.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ SEGMENT = 1 << 19
 SORTED_BYTES = 1 << 20
 # Most bytes of distinct stretches with one anchor that are sorted in a task, whatever the corpus.
 GROUP_BYTES = 4 << 20
-STRETCH = "anchor long, content long, doc long, size int, start int, passages int"
+# Each time groups are too large, passages are told apart by this many times as many anchors.
+MORE_ANCHORS = 4
+STRETCH = "anchor long, content long, copies long, doc long, size int, start int, passages int"
 
 
 def anchor_hashes(text: bytes) -> np.ndarray:
@@ -63,6 +66,17 @@ def stretches(text: bytes, length: int, common: np.ndarray) -> Iterator[tuple[in
                        np.diff(starts, append=n).tolist())
 
 
+def finer_stretches(part: bytes, length: int, anchors: int) -> Iterator[tuple[int, int, int]]:
+    """As ``stretches``, with a key made of the ``anchors`` smallest anchors of each passage."""
+    windows = np.lib.stride_tricks.sliding_window_view(
+        anchor_hashes(part), length - ANCHOR_BYTES + 1)
+    least = np.sort(np.partition(windows, anchors - 1, axis=1)[:, :anchors], axis=1)
+    keys = least @ np.cumprod(np.full(anchors, 0x9E3779B97F4A7C15, dtype=np.uint64))
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    yield from zip(keys[starts].view(np.int64).tolist(), starts.tolist(),
+                   np.diff(starts, append=len(keys)).tolist())
+
+
 def common_anchors(texts: DataFrame) -> np.ndarray:
     """Marks hash ranges that hold more than ``COMMON_SHARE`` of all anchors in the corpus.
 
@@ -93,18 +107,17 @@ def common_anchors(texts: DataFrame) -> np.ndarray:
     return common
 
 
-def find_stretches(texts: DataFrame, length: int, common: np.ndarray) -> DataFrame:
-    """All stretches of all texts, with a hash of their bytes as ``content``."""
-    packed = np.packbits(common).tobytes()
+def find_stretches(texts: DataFrame, length: int,
+                   divide: Callable[[bytes], Iterator[tuple[int, int, int]]]) -> DataFrame:
+    """All stretches into which ``divide`` cuts the texts, with a hash of their bytes as ``content``."""
 
-    def rows(docs, sizes, all_texts):
-        marks = np.unpackbits(np.frombuffer(packed, dtype=np.uint8)).astype(bool)
-        for doc, size, text in zip(docs, sizes, all_texts):
-            for anchor, start, n in stretches(text, length, marks):
+    def rows(docs, sizes, copies, all_texts):
+        for doc, size, n_copies, text in zip(docs, sizes, copies, all_texts):
+            for anchor, start, n in divide(text):
                 content = xxh64_intdigest(text[start:start + n + length - 1])
-                yield anchor, content - (1 << 63), doc, size, start, n
+                yield anchor, content - (1 << 63), n_copies, doc, size, start, n
 
-    return map_rows(texts.select("doc", "size", "text"), STRETCH, rows, block=128)
+    return map_rows(texts.select("doc", "size", "copies", "text"), STRETCH, rows, block=128)
 
 
 def repeated_passages(parts: list[bytes], copies: list[int], length: int
@@ -164,7 +177,7 @@ def meeting_stretches(all_stretches: DataFrame, length: int, group_bytes: int) -
     ``large`` marks those whose anchor has more than ``group_bytes`` of them.
     """
     counted = all_stretches.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc", "size", "start", "passages")).alias("at"))
+        F.sum("copies").alias("copies"), F.min(F.struct("doc", "size", "start", "passages")).alias("at"))
     group = Window.partitionBy("anchor")
     return counted.withColumns({
         "all": F.sum("copies").over(group),
@@ -187,25 +200,32 @@ def cut_stretches(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame
                     "anchor long, content long, copies long, part binary", cut, block=64)
 
 
-def count_passages(parts: DataFrame, length: int) -> DataFrame:
-    """Repeated passages among ``parts`` as ``content``, ``first`` and ``end``, found by hash.
+def repeated_spans(texts: DataFrame, found: DataFrame, length: int, group_bytes: int,
+                   anchors: int = 1) -> DataFrame:
+    """Repeated passages in the stretches ``found`` in ``texts``: ``content``, ``first`` and ``end``.
 
-    No task needs to see all parts with an anchor, so their number does not matter.
+    Groups of more than ``group_bytes`` are cut out and divided again by more anchors.  Equal
+    passages have equal anchors and still meet.  Passages that agree in all their anchors are
+    practically equal, so the last groups are small however common a line is.
     """
-
-    def rows(anchors, contents, copies, all_parts):
-        for anchor, content, n, part in zip(anchors, contents, copies, all_parts):
-            for at in range(len(part) - length + 1):
-                yield anchor, xxh64_intdigest(part[at:at + length]) - (1 << 63), content, at, n
-
-    passages = stored(map_rows(parts, "anchor long, passage long, content long, at int, copies long",
-                               rows, block=64), "passages")
-    repeated = passages.groupBy("anchor", "passage").agg(F.sum("copies").alias("all")).where(
-        "all > 1").select("anchor", "passage")
-    # Within a run of neighbours, the place and the row number grow alike.
-    run = F.col("at") - F.row_number().over(Window.partitionBy("content").orderBy("at"))
-    return passages.join(repeated, ["anchor", "passage"]).withColumn("run", run).groupBy(
-        "content", "run").agg(F.min("at").alias("first"), (F.max("at") + 1).alias("end")).drop("run")
+    meeting = stored(meeting_stretches(found, length, group_bytes), "repeated-anchors")
+    most = length - ANCHOR_BYTES + 1
+    small = F.lit(True) if anchors == most else ~F.col("large")
+    spans = stored(cut_stretches(texts, meeting.where(small), length).repartition(
+        "anchor").sortWithinPartitions("anchor", "content").mapInArrow(
+        _sort_by_anchor(length), "content long, first int, end int"), "repeated-passages")
+    large = meeting.where(~small)
+    if large.isEmpty():
+        return spans
+    anchors = min(most, MORE_ANCHORS * anchors)
+    parts = stored(cut_stretches(texts, large, length).select(
+        F.col("content").alias("doc"), F.octet_length("part").alias("size"), "copies",
+        F.col("part").alias("text")), "crowded-stretches")
+    finer = stored(find_stretches(parts, length, partial(
+        finer_stretches, length=length, anchors=anchors)), "finer-stretches")
+    inner = repeated_spans(parts, finer, length, group_bytes, anchors)
+    return spans.union(finer.select("content", "doc", "start").join(inner, "content").select(
+        "doc", F.col("start") + F.col("first"), F.col("start") + F.col("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
@@ -223,17 +243,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id",
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text")).select(
-        "id", "text", F.xxhash64("id", "text").alias("doc"), F.octet_length("text").alias("size"))
-    all_stretches = find_stretches(texts, length, common_anchors(texts))
-
-    meeting = stored(meeting_stretches(all_stretches, length, group_bytes), "repeated-anchors")
-    parts = cut_stretches(texts, meeting.where("not large"), length)
-    spans = stored(parts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(
-        _sort_by_anchor(length), "content long, first int, end int"), "repeated-passages")
-    large = meeting.where("large")
-    if not large.isEmpty():
-        spans = spans.union(stored(count_passages(cut_stretches(texts, large, length), length),
-                                   "repeated-passages"))
+        "id", "text", F.xxhash64("id", "text").alias("doc"), F.octet_length("text").alias("size"),
+        F.lit(1).cast("long").alias("copies"))
+    all_stretches = find_stretches(texts, length, partial(
+        stretches, length=length, common=common_anchors(texts)))
+    spans = repeated_spans(texts, all_stretches, length, group_bytes)
     covered = all_stretches.select("content", "doc", "size", "start").join(
         spans, "content").groupBy("doc", "size").agg(F.collect_list(
             F.struct((F.col("start") + F.col("first")).alias("first"),

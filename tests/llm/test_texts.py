@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,8 @@ from adlytics.llm.configurations import fill_bins
 from adlytics.llm.lattice import Lattice, score_texts
 from adlytics.llm.mixing import mix_sources
 from adlytics.llm.packing import pack_documents
-from adlytics.llm.repeats import BUCKET_BITS, find_stretches, meeting_stretches, remove_repeats
+from adlytics.llm.repeats import (BUCKET_BITS, find_stretches, finer_stretches,
+                                  meeting_stretches, remove_repeats, stretches)
 from adlytics.llm.secret_scan import KINDS, find_secrets, remove_secrets
 from adlytics.llm.simhash import group_near_duplicates
 from adlytics.llm.sketches import fingerprint_edits
@@ -121,15 +123,19 @@ def test_a_common_line_is_not_sorted_in_one_task(spark):
     rows = list(enumerate(texts))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     read = df.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("doc"),
-                     F.octet_length("text").alias("size"))
+                     F.octet_length("text").alias("size"), F.lit(1).cast("long").alias("copies"))
     # No anchor counts as common, as in a corpus so large that the line is a small share of it.
-    found = find_stretches(read, 200, np.zeros(1 << BUCKET_BITS, dtype=bool))
+    found = find_stretches(read, 200, partial(
+        stretches, length=200, common=np.zeros(1 << BUCKET_BITS, dtype=bool)))
     meeting = meeting_stretches(found, 200, 4000).collect()
     sizes = Counter()
     for r in meeting:
         sizes[r.anchor, r.large] += r.passages + 199
     assert max(n for (_, large), n in sizes.items() if not large) <= 4000
     assert any(large for _, large in sizes)
+    # The same texts, divided by more anchors, fall into groups no larger than the limit.
+    finer = find_stretches(read, 200, partial(finer_stretches, length=200, anchors=64))
+    assert not any(r.large for r in meeting_stretches(finer, 200, 4000).collect())
     for most in (0, 2000):
         got = remove_repeats(df, group_bytes=most).collect()
         assert Counter((r.doc_id, r.n_removed, r.n_spans, r.kept_sha256) for r in got
