@@ -40,10 +40,10 @@ def block_candidates(queries: np.ndarray, vectors: np.ndarray, k: int
                      ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(query, vector) positions that can be among a query's ``k`` best, as reading goes on.
 
-    The lists are read to growing depths.  A query is done when few vectors have an upper bound
+    The lists are read to growing depths, each time half of what is left.  A query is done when few vectors have an upper bound
     that reaches the k-th highest lower bound; the others cannot qualify any more.
     """
-    n, waiting, depth = len(vectors), np.arange(len(queries)), max(1, len(vectors) // 4)
+    n, waiting, depth = len(vectors), np.arange(len(queries)), (len(vectors) + 1) // 2
     while len(waiting):
         lower, upper = bounds(queries[waiting], vectors, depth)
         least = np.partition(lower, n - k, axis=1)[:, n - k] if n > k else np.full(
@@ -52,7 +52,7 @@ def block_candidates(queries: np.ndarray, vectors: np.ndarray, k: int
         done = (possible.sum(axis=1) <= 10 * k) | (depth == n)
         rows, columns = np.nonzero(possible & done[:, None])
         yield waiting[rows], columns
-        waiting, depth = waiting[~done], min(n, 2 * depth)
+        waiting, depth = waiting[~done], depth + (n - depth + 1) // 2
 
 
 def best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
