@@ -167,13 +167,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                      fit_label_model(bits, table[:, 1].astype(float), table[:, 2:].astype(float))))
 
     share = min(1.0, TRAINING_SAMPLE / max(1, int(table[:, 1].sum())))
-    sample = signs.join(known, "id", "left").select("votes", "signs", "toxic").sample(
-        share, seed=13).limit(TRAINING_SAMPLE).collect()
+    sample = signs.select("votes", "signs").sample(share, seed=13).limit(TRAINING_SAMPLE).collect()
     features = np.zeros((len(sample), size + len(PATTERNS)))
     for i, row in enumerate(sample):
         np.add.at(features[i], row["signs"], 1)
-    weights = fit_linear(np.log1p(features), np.array(
-        [toxic[row["votes"]] if row["toxic"] is None else row["toxic"] for row in sample]))
+    weights = fit_linear(np.log1p(features), np.array([toxic[row["votes"]] for row in sample]))
 
     def scores(ids, hashes, all_signs):
         for key, text_hash, own in zip(ids, hashes, all_signs):
