@@ -34,6 +34,9 @@ LENGTH_CLASSES = [20, 28, 40, 64]
 # Evidence is kept in steps of a tenth of a power of ten, up to this many.
 EVIDENCE_STEPS = 400
 
+# Matches in a text that are gathered together.
+BLOCK = 128
+
 FOUND = "array<struct<start:int,kind:int,end:int,match:string>>"
 
 
@@ -53,11 +56,21 @@ def matches(text: Column, pattern: str, kind: int, keep=lambda match: F.lit(True
                                pair["match"].alias("match")))
         kept = pair["match"].isNotNull() & keep(pair["match"])
         return F.struct(end.alias("at"), F.when(kept, F.concat(state["found"], one))
-                        .otherwise(state["found"]).cast(FOUND).alias("found"))
+                        .otherwise(state["found"]).alias("found"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        begin = F.struct(state["at"].alias("at"), none.alias("found"))
+        return F.aggregate(block, begin, add, lambda part: F.struct(
+            part["at"].alias("at"), F.array_append(state["blocks"], part["found"]).alias("blocks")))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["found"])
-                  ).otherwise(F.array().cast(FOUND))
+    none = F.array().cast(FOUND)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{FOUND}>").alias("blocks"))
+    # Appending copies an array, so matches are gathered in blocks first.
+    blocks = F.transform(F.array(pairs), lambda all_pairs: F.transform(
+        F.sequence(F.lit(1), F.size(all_pairs), F.lit(BLOCK)),
+        lambda first: F.slice(all_pairs, first, F.lit(BLOCK))))[0]
+    return F.when(text.rlike(pattern), F.aggregate(
+        blocks, start, add_block, lambda state: F.flatten(state["blocks"]))).otherwise(none)
 
 
 def upper_tail(z: Column) -> Column:
@@ -154,8 +167,9 @@ def _known(text: Column) -> Column:
 
 def _tested(known: Column, long: Column) -> Column:
     """Other long strings with their length class and the evidence that they are ordinary."""
-    other = F.filter(long, lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"])
-                                               & (s["start"] < k["end"])))
+    # Long strings hold hexadecimal and access keys whole, so these need no comparison of places.
+    other = F.filter(long, lambda s: ~s["match"].rlike(f"{ACCESS}|{HEX}") & ~F.exists(
+        known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     # The encoding is a field of its own so that it is inferred once a string, not once a symbol.
     coded = F.transform(other, lambda s: s.withField("code", encoding(s["match"])))
     return F.transform(coded, lambda s: F.struct(

@@ -1,10 +1,11 @@
 """Random keys in every encoding among ordinary long words.  All keys are made up for the test."""
 
 import random
+import re
 import string
 import uuid
 
-from adlytics.llm.secret_scan import KINDS, find_secrets
+from adlytics.llm.secret_scan import ASSIGN, KINDS, find_secrets
 
 LENGTHS = [24, 32, 40, 64]
 KEYS = 100
@@ -27,3 +28,18 @@ def test_random_keys_of_one_letter_case_are_found(spark):
     assert found.pop("words") == found.pop("date") == 0
     # About one in twenty looks ordered by chance.
     assert min(found.values()) >= 0.85 * KEYS, found
+
+
+def test_known_forms_equal_a_plain_search(spark):
+    """Also in texts with more matches than are gathered together."""
+    rng = random.Random(9)
+    pieces = ['password = "', "API-KEY: ", "apikey:", "Token=", "AKIA", "AKIA" + "Q7" * 6, "0af3" * 8, "é ",
+              "😀", " ", "\n", "x_1", "abcdefgh", "0af3" * 9 + "g", "=", "secret='"]
+    texts = ["".join(rng.choices(pieces, k=n)) for n in [*range(60), 900, 4000]]
+    kinds = [(0, ASSIGN, lambda m: len(m[2]) >= 8), (1, r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+             (2, r"[0-9a-f]+", lambda m: len(m[0]) >= 32)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_secrets(df).collect():
+        want = sorted((m.start(), kind, m.end()) for kind, pattern, keep in kinds
+                      for m in re.finditer(pattern, texts[r.doc_id]) if keep(m))
+        assert [tuple(s) for s in r.secrets if KINDS[s.kind] != "random"] == want
