@@ -62,7 +62,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Places of secrets in all documents, with counts of the known forms."""
     found = find_secrets(documents(spark, source_dir))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long")
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, k))).cast("long")
               .alias(f"n_{KINDS[k]}") for k in range(3)]
     known = F.filter("secrets", lambda s: s["kind"] < 3)
     return found.select("doc_id", *counts, F.sha2(spans_text(known), 256).alias("base_sha256"),

@@ -5,6 +5,7 @@ import re
 import string
 import uuid
 
+from adlytics.llm.jobs import secret_spans
 from adlytics.llm.secret_scan import ASSIGN, KINDS, find_secrets
 
 LENGTHS = [24, 32, 40, 64]
@@ -43,3 +44,14 @@ def test_known_forms_equal_a_plain_search(spark):
         want = sorted((m.start(), kind, m.end()) for kind, pattern, keep in kinds
                       for m in re.finditer(pattern, texts[r.doc_id]) if keep(m))
         assert [tuple(s) for s in r.secrets if KINDS[s.kind] != "random"] == want
+
+
+def test_matches_are_counted_by_kind(spark, tmp_path):
+    hexadecimal, access = "0af3" * 8, "AKIA" + "Q7" * 6
+    rows = [(1, f'token = "{hexadecimal}"', (1, 0, 1)), (2, access, (0, 1, 0)), (3, None, (0, 0, 0)),
+            (4, f"{hexadecimal} {access} {hexadecimal} {access} {access}", (0, 3, 2))]
+    df = spark.createDataFrame([row[:2] for row in rows], "doc_id long, text string")
+    df.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_assign, r.n_access, r.n_hex)
+             for r in secret_spans(spark, str(tmp_path)).collect()}
+    assert found == {doc_id: counts for doc_id, _, counts in rows}
