@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from adlytics.operators import checks as ck
 from adlytics.plans.warehouse import Warehouse
+from adlytics.session import ensure_utc
 
 
 def _plan(df) -> str:
@@ -39,3 +40,11 @@ def test_many_values_without_parent(spark, monkeypatch):
     child = spark.range(1000).select((F.col("id") % 100).cast("string").alias("p"), "id")
     found = ck.orphans(child, "p", spark.createDataFrame([("7",), (None,)], "p string"), "p")
     assert found.count() == 990
+
+
+def test_tasks_read_small_parts_of_a_shuffle_unless_told_otherwise(spark):
+    key, other = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    assert other.conf.get(key, None) is None
+    assert ensure_utc(other).conf.get(key) == "16m"
+    other.conf.set(key, "8m")
+    assert ensure_utc(other).conf.get(key) == "8m"
