@@ -35,6 +35,26 @@ def test_merge_stopped_while_replacing_partitions(spark, monkeypatch):
     assert _rows(spark, target) == [("a", DAYS[2], 2), ("b", DAYS[0], 1), ("c", DAYS[1], 2)]
 
 
+def test_first_load_stopped_while_partitions_are_moved(spark, monkeypatch):
+    target = scratch_path(spark, "test-stopped-first")
+    batch = spark.createDataFrame([("a", DAYS[0], 1), ("b", DAYS[1], 1), ("c", DAYS[2], 1)], SCHEMA)
+    move, moved = merge.move_folder, []
+
+    def move_one(*args):
+        if moved:
+            raise RuntimeError("stopped")
+        moved.append(args)
+        move(*args)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "move_folder", move_one)
+        with pytest.raises(RuntimeError):
+            merge.merge_upsert(spark, target, batch, "key", "d", keys_unique=True)
+    assert len(_rows(spark, target)) == 1
+    assert merge.latest_value(spark, target, "d") == DAYS[2]
+    assert _rows(spark, target) == [("a", DAYS[0], 1), ("b", DAYS[1], 1), ("c", DAYS[2], 1)]
+
+
 def test_history_run_without_marker_is_written_again(spark, monkeypatch):
     log = scratch_path(spark, "test-history")
     extracts = [spark.createDataFrame([(1, name, "x")], "id int, name string, extra string")
