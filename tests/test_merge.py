@@ -110,3 +110,21 @@ def test_a_fact_without_events_is_empty(spark, tmp_path, fact):
 
 def test_no_latest_events_yet(spark, tmp_path):
     assert read_latest_events(spark, str(tmp_path / "nothing")).count() == 0
+
+
+def test_a_run_merges_only_tag_loads_that_changed(spark):
+    def event(eid, day, name, landed):
+        row = handworked.event(eid, dt.datetime(2025, 5, day, 12, tzinfo=dt.timezone.utc), name, "d", "v", "u")
+        return (*row[:-1], dt.date(2025, 5, landed))
+
+    feed = spark.createDataFrame([
+        event("old", 1, "TagLoaded", 1), event("again", 1, "TagLoaded", 1), event("again", 2, "TagLoaded", 4),
+        # The mounts copy leaves the look-back on day 4; the earlier tag load then takes its place.
+        event("both", 1, "TagLoaded", 1), event("both", 2, "Mounts", 2),
+        event("day3", 3, "TagLoaded", 3), event("new", 4, "TagLoaded", 4)], schemas.EVENTS)
+    last = incremental.Run(dt.date(2025, 5, 3), dt.date(2025, 5, 2))
+    cutoff = dt.date(2025, 5, 3)
+    batch = incremental.fact_batch(feed, "fact_tagloads", cutoff, last=last)
+    assert sorted((r.event_id, r.event_date.day) for r in batch.collect()) == [
+        ("again", 2), ("both", 1), ("new", 4)]
+    assert incremental.fact_batch(feed, "fact_tagloads", cutoff).count() == 5
