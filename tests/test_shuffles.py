@@ -1,12 +1,17 @@
 """How often the rows of large tables are shuffled."""
 
+import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlytics.operators import checks as ck
+from adlytics.operators import dedupe
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import ensure_utc
+from adlytics.sources import schemas
+from adlytics.sources.readers import RawTables
 
 
 def _plan(df) -> str:
@@ -48,3 +53,36 @@ def test_tasks_read_small_parts_of_a_shuffle_unless_told_otherwise(spark):
     assert ensure_utc(other).conf.get(key) == "16m"
     other.conf.set(key, "8m")
     assert ensure_utc(other).conf.get(key) == "8m"
+
+
+def _event(name, eid, second, device, **lists):
+    # Made up for the tests.
+    return {"event_created_at": dt.datetime(2025, 5, 1, 0, 0, second, tzinfo=dt.timezone.utc), "event_name": name,
+            "event_context": {"eid": eid, "did": device, "url": "u"}, "event_data": lists,
+            "file_date": dt.date(2025, 5, 1)}
+
+
+@pytest.mark.parametrize("bound", [-1, 100])
+def test_only_events_received_twice_are_shuffled_for_a_write(spark, monkeypatch, bound):
+    monkeypatch.setattr(dedupe, "BROADCAST_HASHES", bound)
+    shown = [{"product_id": "p", "product_price": "1"}, {"product_id": "q"}, {"product_id": None}]
+    slots = [{"image_id": "i", "mount_index": "1"}, {"image_id": "i", "mount_index": None}]
+    events = spark.createDataFrame([
+        _event("ProductImpressions", "once", 1, "d", products=shown),
+        _event("ProductImpressions", "twice", 1, "old", products=shown),
+        _event("ProductImpressions", "twice", 2, "new", products=shown[:1]),
+        _event("ProductImpressions", "again", 1, "d", products=[{"product_id": "p", "product_price": "2"}, *shown]),
+        _event("ProductImpressions", "none", 1, "d"),
+        _event("Mounts", "m", 1, "d", mounts=slots + slots[:1]),
+        _event("Mounts", "n", 1, "d", mounts=slots),
+        _event("TagLoaded", "m", 3, "late"),
+        _event("TagLoaded", "t", 3, "d"),
+    ], schemas.EVENTS)
+    wh = Warehouse(spark, RawTables(events, None, None, None))
+    for name, rows in {"int_impressions": 6, "int_mounts": 4, "fact_tagloads": 3, "fact_impressions": 6,
+                       "fact_mounts": 4}.items():
+        written = wh._table_to_write(name, None)
+        assert written.columns == wh.table(name).columns
+        assert sorted(map(str, written.collect())) == sorted(map(str, wh.table(name).collect())), name
+        assert written.count() == rows, name
+        assert ("Union" in _plan(written)) == (bound > 0)
