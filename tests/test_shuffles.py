@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adlytics.operators import checks as ck
 from adlytics.operators import dedupe
+from adlytics.plans import quality
 from adlytics.plans.warehouse import Warehouse
 from adlytics.session import ensure_utc
 from adlytics.sources import schemas
@@ -86,3 +87,21 @@ def test_only_events_received_twice_are_shuffled_for_a_write(spark, monkeypatch,
         assert sorted(map(str, written.collect())) == sorted(map(str, wh.table(name).collect())), name
         assert written.count() == rows, name
         assert ("Union" in _plan(written)) == (bound > 0)
+
+
+def test_tables_made_row_by_row_are_not_stored_for_checks(spark, sf0001):
+    wh = Warehouse.from_dir(spark, sf0001)
+    stored = quality.tables_to_store(quality.full_check_list(wh))
+    assert {"int_impressions", "int_mounts", "fact_tagloads"} <= stored
+    assert not stored & {"stg_events", "fact_impressions", "fact_mounts", "fact_clicks"}
+    assert "fact_mounts" in quality.tables_to_store(quality.orphan_check_list(wh))
+
+
+@pytest.mark.parametrize("bound", [-1, 100])
+def test_repeated_values_are_found_by_their_hashes(spark, monkeypatch, bound):
+    monkeypatch.setattr(dedupe, "BROADCAST_HASHES", bound)
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", 1), (None, 1), (None, 1)], "k string, n int")
+    assert {tuple(r) for r in ck.repeated_values(rows, ["k"], True).collect()} == {("a", 3)}
+    found = ck.repeated_values(rows, ["k", "n"], False)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 2), (None, 1, 2)}
+    assert ("BroadcastHashJoin" in _plan(found)) == (bound > 0)
