@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlytics.operators.joins import bounded_broadcast
 from adlytics.operators.key_index import place
 from adlytics.operators.merge import finish_pending, replace_partitions
 from adlytics.operators.writes import (
@@ -14,6 +15,9 @@ from adlytics.session import scratch_path
 
 DEVICE_TABLES = [*FACT_DATES, "dim_devices"]
 
+# Device ids up to which they are sent to every task (about 60 bytes each); beyond, facts are shuffled.
+BROADCAST_IDS = 1_000_000
+
 
 def _rewrite(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace the table at ``path`` by ``rows``, which may read it."""
@@ -42,7 +46,8 @@ def erase_devices(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     and ``rows_left``.  Ids that no table holds change nothing, and nor does a second run.
     """
     listed = scratch_path(spark, "erased-ids")
-    ids = write_and_read(ids.select("device_id").where("device_id is not null").distinct(), listed)
+    ids = bounded_broadcast(
+        write_and_read(ids.select("device_id").where("device_id is not null").distinct(), listed), BROADCAST_IDS)
     found = []
     for name in DEVICE_TABLES:
         path, day = f"{root}/{name}", FACT_DATES.get(name)
@@ -56,7 +61,8 @@ def erase_devices(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
             touched = [row[0] for row in table.join(ids, "device_id", "left_semi").select(
                 place(day)).distinct().collect()]
             if touched:
-                replace_partitions(spark, path, kept.where(place(day).isin(touched)), day, touched)
+                replace_partitions(spark, path, kept.where(place(day).isin(touched)), day, touched,
+                                   grouped=True)
         left = spark.read.schema(table.schema).parquet(path).count()
         found.append((name, before - left, left))
     _erase_from_audits(spark, f"{root}/_audit", ids)

@@ -8,6 +8,7 @@ from itertools import permutations
 import pytest
 
 from adlytics.jobs import build_star
+from adlytics.operators import merge
 from adlytics.plans import planning, quarantine, reports
 from adlytics.plans.erasure import DEVICE_TABLES, erase_devices
 from adlytics.plans.facts import FACT_DATES
@@ -91,6 +92,21 @@ def test_quarantine(spark, tmp_path):
         assert sorted(map(repr, whole.table(fact).collect())) == sorted(map(repr, part.table(fact).collect()))
 
 
+def test_erasing_devices_does_not_shuffle_the_facts(spark, tmp_path, monkeypatch):
+    root, built = str(tmp_path / "star"), Warehouse(spark, handworked.raw_tables(spark))
+    for name in DEVICE_TABLES:
+        built.write(name, f"{root}/{name}")
+
+    def shuffle(rows, column):
+        raise AssertionError(f"rows are shuffled by {column}")
+
+    monkeypatch.setattr(merge, "balanced", shuffle)
+    found = erase_devices(spark, root, spark.createDataFrame([("d1",)], "device_id string")).collect()
+    assert all(r.rows_erased > 0 for r in found)
+    assert {r.table_name: r.rows_left for r in found} == {
+        name: built.table(name).where("device_id != 'd1'").count() for name in DEVICE_TABLES}
+
+
 def test_erased_devices_leave_no_trace(spark, sf0001, tmp_path):
     root = str(tmp_path / "star")
     counts = {r.table_name: r.row_count for r in build_star(spark, sf0001, root).collect()}
