@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from adlytics.plans import reports
+from adlytics.plans import intermediate, reports
 from adlytics.plans.build import WrittenWarehouse
 from adlytics.plans.refresh import (
     EVENT_TABLES, REPORTS, dashboard_reports, refresh_by_day, refresh_star, write_reports)
@@ -82,6 +82,27 @@ def test_daily_refreshes_then_repair_of_a_late_day(spark, tmp_path):
     assert _rows(stored.fact_impressions) == _rows(built.fact_impressions)
 
 
+def test_daily_refreshes_keep_two_sightings_of_a_device(spark, tmp_path, monkeypatch):
+    # Made up: one device that sends the same tag load every second.
+    rows = [handworked.event(f"s{n}", dt.datetime(2025, 5, 20 + n % 2, 11, 0, n, tzinfo=dt.timezone.utc),
+                             "TagLoaded", "d1", "v1", handworked.URL_A, file_day=dt.date(2025, 5, 20 + n % 2))
+            for n in range(40)]
+    raw, root, read = handworked.raw_tables(spark, rows), str(tmp_path / "star"), []
+    built = Warehouse(spark, raw)
+    expected = {name: _rows(built.table(name)) for name in EVENT_TABLES if name.startswith("dim_")}
+    devices = intermediate.int_devices
+
+    def counted(events, *args):
+        read.append(events.count())
+        return devices(events, *args)
+
+    monkeypatch.setattr(intermediate, "int_devices", counted)
+    refresh_by_day(spark, raw, root)
+    assert read[:2] == [2, 2]
+    for name, dimension in expected.items():
+        assert _rows(spark.read.parquet(f"{root}/{name}")) == dimension
+
+
 def test_a_day_without_events_is_emptied_and_missing_facts_are_created(spark, tmp_path):
     raw, root = handworked.raw_tables(spark), str(tmp_path / "star")
     first_day = dataclasses.replace(raw, events=raw.events.where("file_date = '2025-05-20'"))
