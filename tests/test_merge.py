@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from adlytics.operators import merge
+from adlytics.operators import key_index, merge
 from adlytics.operators.key_index import files_by_partition, with_hashes
 from adlytics.operators.writes import write_table
 from adlytics.plans import facts, incremental
@@ -50,6 +50,22 @@ def test_only_partitions_with_changes_are_written(spark, target):
     assert _files(spark, target) == after
 
 
+def test_merges_by_version_compare_only_keys_and_versions(spark, monkeypatch):
+    path, hashed, hashes = scratch_path(spark, "test-versions"), [], key_index.with_hashes
+
+    def recorded(rows, key, columns=None):
+        hashed.append(columns)
+        return hashes(rows, key, columns)
+
+    monkeypatch.setattr(key_index, "with_hashes", recorded)
+    for rows in [[("a", DAYS[0], 2, 1), ("b", DAYS[0], 2, 1)],
+                 [("a", DAYS[1], 3, 2), ("b", DAYS[0], 2, 9), ("c", DAYS[1], 1, 1)],
+                 [("a", DAYS[0], 1, 9), ("c", DAYS[2], 2, 2)]]:
+        merge.merge_upsert(spark, path, _frame(spark, rows), "key", "d", newer_col="v", keys_unique=True)
+    assert _rows(spark, path) == [("a", DAYS[1], 3, 2), ("b", DAYS[0], 2, 1), ("c", DAYS[2], 2, 2)]
+    assert hashed == [["key", "d", "v"]] * 2
+
+
 def test_other_partitions_are_not_read(spark, target):
     merge.merge_upsert(spark, target, _frame(spark, [("a", DAYS[0], 2)]), "key", "d")
     merge.merge_upsert(spark, target, _frame(spark, [("a", DAYS[0], 3)]), "key", "d")
